@@ -88,3 +88,25 @@ def agent_pii_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     return leaks.join(answered, leaks["agent_name"].eqNullSafe(answered["agent_name"])).select(
         leaks["agent_name"], "category", "spans", "responses", "answered"
     )
+
+
+EXPORT_SCHEMA = (
+    "doc_id bigint, status string, n_total int, redacted_text string, "
+    "detected_entities array<struct<type:string,value:string>>"
+)
+
+
+def export_results_jsonl(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         fmt: str = "json") -> DataFrame:
+    """Write the privacy report with its entities as JSON Lines by status; read it back."""
+    from quarry.context import new_work_dir
+    from quarry.sources import files
+
+    out_dir = out_dir or new_work_dir(spark, "export")
+    texts = _texts(spark, base_dir)
+    report = privacy.privacy_report(texts).select("doc_id", "status", "n_total", "redacted_text")
+    ents = privacy.redact_pii(texts).select("doc_id", "detected_entities")
+    rows = report.join(ents, "doc_id").select("doc_id", "status", "n_total", "redacted_text", "detected_entities")
+    files.write_results(rows, out_dir, fmt, "status")
+    return files.read_results(spark, out_dir, EXPORT_SCHEMA, fmt).select(
+        "doc_id", "status", "n_total", "redacted_text", "detected_entities")
