@@ -94,17 +94,15 @@ def item_fields(x):
 
 
 def value_key(field):
-    m = jv.as_members(field)
-    key = F.lit(None).cast("string")
-    for k in reversed(VALUE_KEYS):
-        key = F.when(F.map_contains_key(m, k), F.lit(k)).otherwise(key)
-    return F.when(m.isNotNull(), key)
+    """Name of the first value member present in a field object, else null."""
+    keys = F.map_keys(jv.as_members(field))
+    return F.get(F.filter(F.array(*[F.lit(k) for k in VALUE_KEYS]), lambda k: F.array_contains(keys, k)), 0)
 
 
 def field_value(field):
     """The typed value member of a field object, or the whole field when none."""
     k = value_key(field)
-    return F.when(k.isNull(), field).otherwise(F.element_at(jv.as_members(field), k))
+    return F.coalesce(F.element_at(jv.as_members(field), k), field)
 
 
 def analysis_fields(results: DataFrame, keys=("result_id", "analyzer_id")) -> DataFrame:
@@ -194,27 +192,44 @@ def apply_field_schema(final: DataFrame, schema: T.StructType = DECLARED_FIELDS,
     """Typed columns for the declared fields of the first content item.
 
     Reads the fields map of item 1 directly, so no pivot (and no shuffle) is
-    needed.  ``missing`` and ``mistyped`` list declared names, sorted.
+    needed.  ``missing`` and ``mistyped`` list declared names, sorted.  Each
+    intermediate value is its own projection, so no parse is repeated.
     """
     keys = list(keys)
-    df = parsed(final).withColumn("_m", item_fields(F.get(contents(), 0)))
+    fields = sorted(schema.fields, key=lambda f: f.name)
+    base = parsed(final).withColumn("_m", item_fields(F.get(contents(), 0)))
     m = F.col("_m")
-    cols, missing, mistyped = [], [], []
-    for f in sorted(schema.fields, key=lambda f: f.name):
-        present = F.coalesce(F.map_contains_key(m, f.name), F.lit(False))
-        val = field_value(F.element_at(m, f.name))
-        typed = F.when(present, _convert(val, f.dataType)).cast(f.dataType)
-        non_null = present & ~F.coalesce(F.is_variant_null(val), F.lit(True))
-        missing.append(F.when(~present, F.lit(f.name)))
-        mistyped.append(F.when(non_null & typed.isNull(), F.lit(f.name)))
-        cols.append((f.name, typed))
-    out = df.select(
-        *df.columns,
-        *[c.alias(n) for n, c in cols],
+    staged = base.select(
+        *base.columns,
+        *[F.coalesce(F.map_contains_key(m, f.name), F.lit(False)).alias(f"_p_{f.name}") for f in fields],
+        *[F.element_at(m, f.name).alias(f"_f_{f.name}") for f in fields],
+    )
+    valued = staged.select(
+        *staged.columns, *[field_value(F.col(f"_f_{f.name}")).alias(f"_v_{f.name}") for f in fields]
+    )
+    typed = valued.select(
+        *valued.columns,
+        *[F.when(F.col(f"_p_{f.name}"), _convert(F.col(f"_v_{f.name}"), f.dataType)).cast(f.dataType).alias(f.name)
+          for f in fields],
+    )
+    missing = [F.when(~F.col(f"_p_{f.name}"), F.lit(f.name)) for f in fields]
+    mistyped = [
+        F.when(F.col(f"_p_{f.name}") & ~F.coalesce(F.is_variant_null(F.col(f"_v_{f.name}")), F.lit(True))
+               & F.col(f.name).isNull(), F.lit(f.name))
+        for f in fields
+    ]
+    out = typed.select(
+        *df_cols(final, keys),
+        *[f.name for f in fields],
         F.filter(F.array(*missing), lambda x: x.isNotNull()).alias("missing"),
         F.filter(F.array(*mistyped), lambda x: x.isNotNull()).alias("mistyped"),
     )
-    return out.drop("_m", PAYLOAD)
+    return out
+
+
+def df_cols(df: DataFrame, keys) -> list[str]:
+    """The input's own columns (keys first), without the parsed payload."""
+    return list(dict.fromkeys([*keys, *[c for c in df.columns if c != PAYLOAD]]))
 
 
 def n_items(p=None):

@@ -38,18 +38,21 @@ def tool_result_texts(parts: DataFrame) -> DataFrame:
 
 
 def recover_json(text) -> tuple:
-    """(status, variant) for raw tool output text.
+    """(status, variant) for raw tool output text, as expressions.
 
     In order: the whole text as one JSON value; a tool error message; the
     slice from the first ``{`` to the last ``}``; the same with brackets.  A
-    brace slice that fails is final.
+    brace slice that fails is final.  Use :func:`with_recovered` to stage
+    the work as separate projections.
     """
     whole = jv.parse_exact(text)
     is_error = F.lower(jv.python_strip(text)).startswith(TOOL_ERROR_PREFIX)
     brace = jv.outer_slice(text, "{", "}")
     bracket = jv.outer_slice(text, "[", "]")
-    v_brace = jv.parse_exact(brace)
-    v_bracket = jv.parse_exact(bracket)
+    return _settle(text, whole, is_error, brace, bracket, jv.parse_exact(brace), jv.parse_exact(bracket))
+
+
+def _settle(text, whole, is_error, brace, bracket, v_brace, v_bracket):
     value = (
         F.when(whole.isNotNull(), whole)
         .when(is_error, F.lit(None))
@@ -67,12 +70,26 @@ def recover_json(text) -> tuple:
     return status, value
 
 
+def with_recovered(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``status`` and ``_v`` (variant), each parse computed once."""
+    t = F.col(text_col)
+    a = df.withColumn("_brace", jv.outer_slice(t, "{", "}")).withColumn("_bracket", jv.outer_slice(t, "[", "]"))
+    b = a.select(
+        *a.columns,
+        jv.parse_exact(t).alias("_whole"),
+        F.lower(jv.python_strip(t)).startswith(TOOL_ERROR_PREFIX).alias("_err"),
+        jv.parse_exact(F.col("_brace")).alias("_vb"),
+        jv.parse_exact(F.col("_bracket")).alias("_vk"),
+    )
+    status, value = _settle(t, F.col("_whole"), F.col("_err"), F.col("_brace"), F.col("_bracket"),
+                            F.col("_vb"), F.col("_vk"))
+    return b.select(*df.columns, status.alias("status"), value.alias("_v"))
+
+
 def recover_tool_json(texts: DataFrame, text_col: str = "text", keys=("result_id",)) -> DataFrame:
     """status, value (JSON text) and json_type per row; works on streams too."""
-    status, value = recover_json(F.col(text_col))
-    return texts.select(*keys, status.alias("status"), value.alias("_v")).select(
-        *keys, "status", F.to_json("_v").alias("value"), jv.kind(F.col("_v")).alias("json_type")
-    )
+    rec = with_recovered(texts.select(*keys, text_col), text_col)
+    return rec.select(*keys, "status", F.to_json("_v").alias("value"), jv.kind(F.col("_v")).alias("json_type"))
 
 
 def recover_model_object(text) -> tuple:
@@ -121,10 +138,8 @@ def select_tools(tools: DataFrame, preferred=PREFERRED_TOOLS, fragments=TOOL_NAM
 
 def redaction_records(results: DataFrame, choices: DataFrame) -> DataFrame:
     """One record per tool result: selection flag, status, redacted text, entities."""
-    status, value = recover_json(F.col("text"))
     chosen = bounded_broadcast(choices.select("server_id", F.col("tool_name").alias("_chosen")))
-    parsed = results.select("result_id", "server_id", "tool_name", "text", status.alias("status"),
-                            value.alias("_v"))
+    parsed = with_recovered(results.select("result_id", "server_id", "tool_name", "text"))
     return parsed.join(chosen, "server_id", "left").select(
         "result_id", "server_id", "tool_name",
         F.coalesce(F.col("tool_name") == F.col("_chosen"), F.lit(False)).alias("selected"),

@@ -77,3 +77,13 @@ def batch_infer(spark: SparkSession, base_dir: str) -> DataFrame:
             F.concat(F.lit("img:"), "path").alias("request_id"), "body"))
     )
     return inference.batch_infer(reqs, prompt_size_model, batch_size=64)
+
+
+# Reference SQL (DuckDB dialect) for the catalogue listing.
+CATALOGUE_FIRST_N_SQL = """
+SELECT row_number() OVER (ORDER BY name)::INT AS position, name,
+       coalesce(model_name, '(sem model_name)') AS model_name, coalesce(sku, '(sem sku)') AS sku
+FROM deployments
+ORDER BY name
+LIMIT 10
+"""

@@ -56,3 +56,64 @@ def resolve_agents_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 def resolve_agents_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     out = agents.resolve_as_of(_requests(spark, base_dir), read_table(spark, base_dir, "agent_versions"))
     return out.select("response_id", "agent_name", "version", "model", "instructions", "tools")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above that it can state.
+_DISTINCT_TURNS = """
+WITH t AS (
+  SELECT conv_id, turn, role, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY conv_id, turn ORDER BY received_at) AS rn FROM chat_turns)
+  WHERE rn = 1)
+"""
+
+CONVERSATION_HISTORY_SQL = _DISTINCT_TURNS + """
+, h AS (
+  SELECT conv_id, turn, role,
+         list({'role': role, 'content': text}) OVER (
+           PARTITION BY conv_id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS messages
+  FROM t)
+SELECT conv_id, turn, messages, len(messages)::INT AS n_messages FROM h WHERE role = 'user'
+"""
+
+CONVERSATION_HISTORY_LAST_N_SQL = _DISTINCT_TURNS + """
+, h AS (
+  SELECT conv_id, turn, role,
+         list({'role': role, 'content': text}) OVER (
+           PARTITION BY conv_id ORDER BY turn ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS messages
+  FROM t)
+SELECT conv_id, turn, messages, len(messages)::INT AS n_messages FROM h WHERE role = 'user'
+"""
+
+RESOLVE_AGENTS_LATEST_SQL = """
+WITH r AS (SELECT DISTINCT response_id, agent_name FROM responses),
+v AS (SELECT DISTINCT a.* FROM agent_versions a
+      JOIN (SELECT name, max(version) AS version FROM agent_versions GROUP BY name) m USING (name, version))
+SELECT r.response_id, r.agent_name, v.version, v.model, v.instructions, v.tools
+FROM r LEFT JOIN v ON r.agent_name = v.name
+"""
+
+RESOLVE_AGENTS_AS_OF_SQL = """
+WITH r AS (SELECT DISTINCT response_id, agent_name, created_at FROM responses),
+v AS (SELECT DISTINCT * FROM agent_versions),
+j AS (
+  SELECT r.response_id, r.agent_name, v.version, v.model, v.instructions, v.tools,
+         row_number() OVER (PARTITION BY r.response_id ORDER BY v.created_at DESC, v.version DESC) AS rn
+  FROM r LEFT JOIN v ON r.agent_name = v.name AND v.created_at <= r.created_at)
+SELECT response_id, agent_name, version, model, instructions, tools FROM j WHERE rn = 1
+"""
+
+LINK_THREADS_SQL = """
+WITH RECURSIVE n AS (SELECT DISTINCT response_id, previous_response_id AS prev FROM responses),
+walk(start, cur, depth, path) AS (
+  SELECT response_id, response_id, 0, [response_id] FROM n
+  UNION ALL
+  SELECT w.start, s.prev, w.depth + 1, list_append(w.path, s.prev)
+  FROM walk w JOIN n s ON s.response_id = w.cur JOIN n p ON p.response_id = s.prev
+  WHERE NOT list_contains(w.path, s.prev)),
+last AS (SELECT start, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY start)
+SELECT l.start AS response_id,
+       CASE WHEN s.prev IS NULL OR p.response_id IS NULL THEN l.cur END AS root_id,
+       (CASE WHEN s.prev IS NULL OR p.response_id IS NULL THEN l.depth END)::INT AS depth,
+       CASE WHEN s.prev IS NULL THEN 'ok' WHEN p.response_id IS NULL THEN 'orphan' ELSE 'cycle' END AS status
+FROM last l JOIN n s ON s.response_id = l.cur LEFT JOIN n p ON p.response_id = s.prev
+"""

@@ -70,3 +70,29 @@ def build_response_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+
+
+# Reference SQL (DuckDB dialect) for the tool jobs it can state.
+SELECT_TOOLS_SQL = """
+WITH t AS (SELECT DISTINCT server_id, pos, tool_name FROM server_tools),
+agg AS (
+  SELECT server_id,
+         bool_or(tool_name = 'redact_pii_from_text') AS p0,
+         bool_or(tool_name = 'redact_pii_from_document') AS p1,
+         arg_min(tool_name, pos) FILTER (WHERE regexp_matches(
+             replace(lower(regexp_replace(tool_name, '^\\s+|\\s+$', '', 'g')), '_', '-'),
+             'pii|personally-identifiable|redact')) AS m
+  FROM t GROUP BY server_id)
+SELECT server_id,
+       CASE WHEN p0 THEN 'redact_pii_from_text' WHEN p1 THEN 'redact_pii_from_document' ELSE m END AS tool_name,
+       CASE WHEN p0 OR p1 THEN 'preferred' WHEN m IS NOT NULL THEN 'matched' ELSE 'no_match' END AS status
+FROM agg
+"""
+
+TOOL_RESULT_TEXTS_SQL = """
+WITH p AS (SELECT DISTINCT result_id, pos, text, server_id, tool_name FROM tool_parts)
+SELECT result_id, any_value(server_id) AS server_id, any_value(tool_name) AS tool_name,
+       string_agg(text, chr(10) ORDER BY pos) FILTER (WHERE text IS NOT NULL AND text <> '') AS text,
+       (count(*) FILTER (WHERE text IS NOT NULL AND text <> ''))::INT AS n_parts
+FROM p GROUP BY result_id
+"""
