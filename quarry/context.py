@@ -42,3 +42,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by ``key`` when the input has fewer partitions than cores.
+
+    CPU-heavy row work (regex scans, JSON parsing, tokenizing) over a table
+    stored as a single row group would otherwise run in one task.  Large
+    inputs already arrive in many splits and are returned untouched, as are
+    streams.
+    """
+    if df.isStreaming:
+        return df
+    par = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < par:
+        return df.repartition(par, key)
+    return df

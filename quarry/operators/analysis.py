@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import jsonvalue as jv
+from quarry.functions.rows import explode_map_rows, explode_rows
 
 UNKNOWN_TYPE = "(desconhecido)"
 DEFAULT_ANALYZER = "prebuilt-document"
@@ -79,7 +80,7 @@ def content_type(x):
 def analysis_contents(results: DataFrame, keys=("result_id", "analyzer_id")) -> DataFrame:
     keys = list(keys)
     df = parsed(results.select(*keys, "payload"))
-    return df.select(*keys, F.posexplode(contents()).alias("pos", "item")).select(
+    return explode_rows(df, keys, contents(), "item", pos="pos").select(
         *keys,
         (F.col("pos") + 1).cast("int").alias("item_no"),
         content_type(F.col("item")).alias("content_type"),
@@ -107,13 +108,10 @@ def field_value(field):
 
 def analysis_fields(results: DataFrame, keys=("result_id", "analyzer_id")) -> DataFrame:
     keys = list(keys)
-    items = parsed(results.select(*keys, "payload")).select(
-        *keys, F.posexplode(contents()).alias("pos", "item")
+    items = explode_rows(parsed(results.select(*keys, "payload")), keys, contents(), "item", pos="pos").select(
+        *keys, (F.col("pos") + 1).cast("int").alias("item_no"), "item"
     )
-    return items.select(
-        *keys, (F.col("pos") + 1).cast("int").alias("item_no"),
-        F.explode(item_fields(F.col("item"))).alias("field_name", "field"),
-    ).select(
+    return explode_map_rows(items, [*keys, "item_no"], item_fields(F.col("item")), "field_name", "field").select(
         *keys, "item_no", "field_name",
         value_key(F.col("field")).alias("value_key"),
         F.to_json(field_value(F.col("field"))).alias("value"),

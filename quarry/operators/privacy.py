@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.context import spread
 from quarry.functions import pii
+from quarry.functions.rows import explode_rows, inline_rows
 
 _GAPS = "__pii_gaps"
 _MATCHES = "__pii_matches"
@@ -35,8 +37,8 @@ def _drop_scan(df: DataFrame) -> DataFrame:
 def detect_pii(docs: DataFrame, text_col: str = "text", keys=("doc_id",), full: bool = False) -> DataFrame:
     """One row per personal-data span: keys, category, value, offset, length."""
     keys = list(keys)
-    scanned = with_spans(docs.select(*keys, text_col), text_col, "spans", full)
-    return scanned.select(*keys, F.inline("spans")).select(*keys, "category", "value", "offset", "length")
+    scanned = with_spans(spread(docs.select(*keys, text_col), keys[0]), text_col, "spans", full)
+    return inline_rows(scanned, keys, F.col("spans")).select(*keys, "category", "value", "offset", "length")
 
 
 def mask_pii(docs: DataFrame, text_col: str = "text", keys=("doc_id",), char: str = "*") -> DataFrame:
@@ -44,7 +46,7 @@ def mask_pii(docs: DataFrame, text_col: str = "text", keys=("doc_id",), char: st
     keys = list(keys)
     gaps, matches = pii.scan(F.col(text_col))
     masked = pii.rebuild(gaps, matches, lambda m: F.repeat(F.lit(char), F.length(m)))
-    return docs.select(
+    return spread(docs.select(*keys, text_col), keys[0]).select(
         *keys,
         masked.alias("masked_text"),
         F.coalesce(F.size(matches), F.lit(0)).cast("int").alias("n_spans"),
@@ -55,7 +57,7 @@ def redact_pii(docs: DataFrame, text_col: str = "text", keys=("doc_id",), full:
                out_text: str = "redacted_text") -> DataFrame:
     """Replace spans with typed markers; list ``{type, value}`` per span in order."""
     keys = list(keys)
-    scanned = with_spans(docs.select(*keys, text_col), text_col, "spans", full)
+    scanned = with_spans(spread(docs.select(*keys, text_col), keys[0]), text_col, "spans", full)
     return scanned.select(
         *keys,
         pii.redacted(F.col(_GAPS), F.col(_MATCHES), full).alias(out_text),
@@ -72,7 +74,7 @@ def privacy_report(docs: DataFrame, text_col: str = "text", keys=("doc_id",),
     for the categories found, from a small lookup table.
     """
     keys = list(keys)
-    scanned = with_spans(docs.select(*keys, *copy_cols, text_col), text_col, "spans")
+    scanned = with_spans(spread(docs.select(*keys, *copy_cols, text_col), keys[0]), text_col, "spans")
     cats = F.transform(F.col("spans"), lambda s: s["category"])
 
     def n_of(cat):
@@ -97,7 +99,7 @@ def privacy_report(docs: DataFrame, text_col: str = "text", keys=("doc_id",),
         # advice is a per-category table: its size does not grow with the data.
         adv = F.broadcast(advice.select(F.col("category").alias("_c"), "recommendation"))
         recs = (
-            out.select(*keys, F.explode("_cats").alias("_c"))
+            explode_rows(out, keys, F.col("_cats"), "_c")
             .join(adv, "_c")
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set("recommendation")).alias("recommendations"))

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.context import spread
 from quarry.functions import jsonvalue as jv
+from quarry.functions.rows import explode_rows
 
 NO_CHOICES = "(sem resposta)"
 NO_OUTPUT_TEXT = "(sem resposta textual)"
@@ -24,7 +26,7 @@ PAYLOAD = "__payload"
 
 def parse_payloads(responses: DataFrame, col: str = "payload") -> DataFrame:
     """Add the parsed payload (variant; null when not exactly one JSON value)."""
-    return responses.withColumn(PAYLOAD, jv.parse_exact(F.col(col)))
+    return spread(responses, "response_id").withColumn(PAYLOAD, jv.parse_exact(F.col(col)))
 
 
 def _p():
@@ -77,7 +79,7 @@ def tool_items(responses: DataFrame, keywords=TOOL_KEYWORDS, extra_cols=()) -> D
     parsed = parse_payloads(responses.select("response_id", *extra_cols, "payload"))
     matched = F.filter(_items(), lambda x: is_tool_item(x, keywords))
     return (
-        parsed.select("response_id", *extra_cols, F.posexplode(matched).alias("pos", "item"))
+        explode_rows(parsed, ["response_id", *extra_cols], matched, "item", pos="pos")
         .select(
             "response_id",
             *extra_cols,
@@ -94,7 +96,7 @@ def function_calls(responses: DataFrame, extra_cols=()) -> DataFrame:
     parsed = parse_payloads(responses.select("response_id", *extra_cols, "payload"))
     item = F.col("item")
     return (
-        parsed.select("response_id", *extra_cols, F.posexplode(_items()).alias("pos", "item"))
+        explode_rows(parsed, ["response_id", *extra_cols], _items(), "item", pos="pos")
         .where(_type(item) == "function_call")
         .select(
             "response_id",

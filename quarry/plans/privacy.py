@@ -80,7 +80,7 @@ def agent_pii_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     red = redact_response_answers(spark, base_dir)
     answered = red.groupBy("agent_name").agg(F.count(F.lit(1)).alias("answered"))
     leaks = (
-        red.select("agent_name", "response_id", F.explode("detected_entities").alias("e"))
+        explode_rows(red, ["agent_name", "response_id"], F.col("detected_entities"), "e")
         .groupBy("agent_name", F.col("e.type").alias("category"))
         .agg(F.count(F.lit(1)).alias("spans"), F.count_distinct("response_id").alias("responses"))
     )
