@@ -231,4 +231,4 @@ def df_cols(df: DataFrame, keys) -> list[str]:
 
 
 def n_items(p=None):
-    return F.size(contents(p))
+    return F.array_size(contents(p))

@@ -49,7 +49,7 @@ def mask_pii(docs: DataFrame, text_col: str = "text", keys=("doc_id",), char: st
     return spread(docs.select(*keys, text_col), keys[0]).select(
         *keys,
         masked.alias("masked_text"),
-        F.coalesce(F.size(matches), F.lit(0)).cast("int").alias("n_spans"),
+        F.coalesce(F.array_size(matches), F.lit(0)).cast("int").alias("n_spans"),
     )
 
 
@@ -78,7 +78,7 @@ def privacy_report(docs: DataFrame, text_col: str = "text", keys=("doc_id",),
     cats = F.transform(F.col("spans"), lambda s: s["category"])
 
     def n_of(cat):
-        return F.coalesce(F.size(F.filter(cats, lambda c: c == cat)), F.lit(0)).cast("int")
+        return F.coalesce(F.array_size(F.filter(cats, lambda c: c == cat)), F.lit(0)).cast("int")
 
     out = scanned.select(
         *keys,
@@ -91,7 +91,7 @@ def privacy_report(docs: DataFrame, text_col: str = "text", keys=("doc_id",),
         n_of("RG").alias("n_rg"),
         n_of("EMAIL").alias("n_email"),
         n_of("TELEFONE").alias("n_phone"),
-        F.coalesce(F.size("spans"), F.lit(0)).cast("int").alias("n_total"),
+        F.coalesce(F.array_size("spans"), F.lit(0)).cast("int").alias("n_total"),
         pii.redacted(F.col(_GAPS), F.col(_MATCHES)).alias("redacted_text"),
         F.array_distinct(cats).alias("_cats"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.context import spread
 from quarry.functions import jsonvalue as jv
 from quarry.functions.rows import explode_rows
+from quarry.functions.times import utc_date
 
 NO_CHOICES = "(sem resposta)"
 NO_OUTPUT_TEXT = "(sem resposta textual)"
@@ -171,7 +172,7 @@ def approval_replies(decisions: DataFrame) -> DataFrame:
 def tool_usage_by_day(items: DataFrame) -> DataFrame:
     """Daily tool items and responses per agent and lower-cased item type."""
     return items.groupBy(
-        "agent_name", F.to_date("created_at").alias("day"), F.lower("item_type").alias("item_type")
+        "agent_name", utc_date(F.col("created_at")).alias("day"), F.lower("item_type").alias("item_type")
     ).agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count_distinct("response_id").alias("n_responses"),
@@ -186,8 +187,8 @@ def ingest_rows(responses: DataFrame) -> DataFrame:
     parsed = parse_payloads(responses)
     shape, answer = shape_and_answer()
     items = _items()
-    n_tool = F.coalesce(F.size(F.filter(items, lambda x: is_tool_item(x))), F.lit(0))
-    n_fc = F.coalesce(F.size(F.filter(items, lambda x: _type(x) == "function_call")), F.lit(0))
+    n_tool = F.coalesce(F.array_size(F.filter(items, lambda x: is_tool_item(x))), F.lit(0))
+    n_fc = F.coalesce(F.array_size(F.filter(items, lambda x: _type(x) == "function_call")), F.lit(0))
     is_resp = shape == "response"
     return parsed.select(
         "response_id", "created_at", "logged_at", "agent_name", "user_id", "model", "status",

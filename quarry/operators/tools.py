@@ -145,7 +145,7 @@ def redaction_records(results: DataFrame, choices: DataFrame) -> DataFrame:
         F.coalesce(F.col("tool_name") == F.col("_chosen"), F.lit(False)).alias("selected"),
         "status",
         jv.as_string(F.col("_v"), "$.redacted_text").alias("redacted_text"),
-        F.size(jv.as_array(F.col("_v"), "$.entities")).alias("_n"),
+        F.array_size(jv.as_array(F.col("_v"), "$.entities")).alias("_n"),
         "text",
     ).withColumn("n_entities", F.when(F.col("_n") >= 0, F.col("_n")).cast("int")).drop("_n")
 

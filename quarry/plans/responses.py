@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import new_work_dir, read_table
+from quarry.functions.times import utc_date
 from quarry.operators import responses as R
 
 ALLOWED_TOOLS = ["redact_pii_from_text", "search_docs"]
@@ -56,7 +57,7 @@ def ingest_response_log(spark: SparkSession, base_dir: str, out_dir: str | None
     rows = R.ingest_rows(log).dropDuplicates(["response_id"])
     (
         rows.where("valid")
-        .select(*R.CLEAN_COLUMNS, F.to_date("created_at").alias("day"))
+        .select(*R.CLEAN_COLUMNS, utc_date(F.col("created_at")).alias("day"))
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(f"{out_dir}/clean")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.functions.times import utc_date
+
 from quarry.operators import conversations, privacy, tools
 from quarry.operators import responses as R
 from quarry.sources import sales_csv
@@ -43,7 +45,7 @@ def stream_response_log(log: DataFrame, table_path: str, checkpoint: str, delay:
         log.withWatermark("logged_at", delay)
         .dropDuplicatesWithinWatermark(["response_id"])
         .transform(R.ingest_rows)
-        .select(*R.CLEAN_COLUMNS, F.to_date("created_at").alias("day"))
+        .select(*R.CLEAN_COLUMNS, utc_date(F.col("created_at")).alias("day"))
     )
     w = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .partitionBy("day").outputMode("append").option("path", table_path))
