@@ -161,6 +161,33 @@ def merge_fallback(results: DataFrame, fallback_id: str = DEFAULT_ANALYZER) -> D
     )
 
 
+def retry_empty(final: DataFrame, analyze, fallback_id: str = DEFAULT_ANALYZER) -> DataFrame:
+    """Re-analyse only the results that still need a retry, then merge them back.
+
+    ``final`` is the output of :func:`merge_fallback`.  ``analyze`` is a
+    DataFrame transform: it receives (result_id, image_path) rows, runs the
+    ``fallback_id`` analyzer on them (for example through ``batch_infer``) and
+    returns (result_id, payload).  Rows that need no retry pass through
+    untouched, so the analyzer runs on the empty results alone; a result whose
+    new payload is missing keeps its first attempt and stays flagged.
+    """
+    todo = final.where(F.col("needs_retry"))
+    done = final.where(~F.col("needs_retry"))
+    fresh = parsed(analyze(todo.select("result_id", "image_path")).select("result_id", "payload")).select(
+        "result_id", F.col("payload").alias("_payload"), has_content().alias("_has_content"))
+    got = F.col("_payload").isNotNull()
+    redone = todo.join(fresh, "result_id", "left").select(
+        "result_id",
+        "image_path",
+        F.when(got, F.lit(fallback_id)).otherwise(F.col("analyzer_id")).alias("analyzer_id"),
+        F.when(got, F.col("_has_content")).otherwise(F.col("has_content")).alias("has_content"),
+        got.alias("fallback_used"),
+        (~got).alias("needs_retry"),
+        F.when(got, F.col("_payload")).otherwise(F.col("payload")).alias("payload"),
+    )
+    return done.unionByName(redone)
+
+
 def _convert(v, dtype: T.DataType):
     """Typed value of a field value variant, null when of another JSON type."""
     kind = jv.kind(v)

@@ -135,6 +135,29 @@ def test_merge_fallback(spark):
     assert (got["d"].needs_retry, got["d"].fallback_used) == (False, False)
 
 
+def test_retry_empty_runs_the_analyzer_on_empty_results_only(spark):
+    rows = [
+        ("c", "img/c.jpg", "custom", "2026-01-01 00:00:00", "{}"),
+        ("e", "img/e.jpg", "custom", "2026-01-01 00:00:00", '{"contents":[]}'),
+        ("f", "img/f.jpg", "custom", "2026-01-01 00:00:00", '{"contents":[{"markdown":"x"}]}'),
+    ]
+    df = spark.createDataFrame(rows, "result_id string, image_path string, analyzer_id string, analyzed_at string, "
+                                     "payload string").withColumn("analyzed_at", F.to_timestamp("analyzed_at"))
+    seen = []
+
+    def analyze(todo):
+        seen.extend(r.result_id for r in todo.collect())
+        # A stand-in analyzer: it finds content for c and returns nothing for e.
+        return todo.where("result_id = 'c'").select("result_id", F.lit('{"result":{"contents":[{}]}}').alias("payload"))
+
+    got = {r.result_id: r for r in A.retry_empty(A.merge_fallback(df), analyze).collect()}
+    assert sorted(seen) == ["c", "e"]
+    assert (got["c"].analyzer_id, got["c"].has_content, got["c"].fallback_used, got["c"].needs_retry) == (
+        "prebuilt-document", True, True, False)
+    assert (got["e"].analyzer_id, got["e"].fallback_used, got["e"].needs_retry) == ("custom", False, True)
+    assert (got["f"].analyzer_id, got["f"].fallback_used, got["f"].needs_retry) == ("custom", False, False)
+
+
 @pytest.mark.parametrize("names,choice,status", [
     (["redact_pii_from_document", "redact_pii_from_text"], "redact_pii_from_text", "preferred"),
     (["find_pii", "redact_pii_from_document"], "redact_pii_from_document", "preferred"),
