@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.context import spread
 from quarry.functions import jsonvalue as jv
-from quarry.functions.rows import explode_rows
+from quarry.functions.rows import inline_rows
 from quarry.functions.times import utc_date
 
 NO_CHOICES = "(sem resposta)"
@@ -75,19 +75,36 @@ def is_tool_item(x, keywords=TOOL_KEYWORDS):
     return F.coalesce(cond, F.lit(False))
 
 
+def tool_item_array(keywords=TOOL_KEYWORDS):
+    """array<struct<item_no, item_type, item_json>> of a parsed payload's tool items."""
+    matched = F.filter(_items(), lambda x: is_tool_item(x, keywords))
+    return F.transform(matched, lambda x, i: F.struct(
+        (i + 1).cast("int").alias("item_no"), _type(x).alias("item_type"), F.to_json(x).alias("item_json")))
+
+
+def function_call_array():
+    """array<struct<pos, call_id, name, arguments>> of a parsed payload's function calls.
+
+    ``pos`` is the item's index in the whole output list.
+    """
+    def call(x, i):
+        return F.struct(
+            i.cast("int").alias("pos"),
+            F.coalesce(F.try_variant_get(x, "$.call_id", "string"), F.lit("")).alias("call_id"),
+            F.coalesce(F.try_variant_get(x, "$.name", "string"), F.lit("")).alias("name"),
+            F.coalesce(F.try_variant_get(x, "$.arguments", "string"), F.lit("{}")).alias("arguments"),
+            (_type(x) == "function_call").alias("_is_call"),
+        )
+
+    calls = F.filter(F.transform(_items(), call), lambda c: F.coalesce(c["_is_call"], F.lit(False)))
+    return F.transform(calls, lambda c: F.struct(*[c[n].alias(n) for n in ("pos", "call_id", "name", "arguments")]))
+
+
 def tool_items(responses: DataFrame, keywords=TOOL_KEYWORDS, extra_cols=()) -> DataFrame:
     """One row per tool item of each response, numbered from 1 after filtering."""
     parsed = parse_payloads(responses.select("response_id", *extra_cols, "payload"))
-    matched = F.filter(_items(), lambda x: is_tool_item(x, keywords))
     return (
-        explode_rows(parsed, ["response_id", *extra_cols], matched, "item", pos="pos")
-        .select(
-            "response_id",
-            *extra_cols,
-            (F.col("pos") + 1).cast("int").alias("item_no"),
-            _type(F.col("item")).alias("item_type"),
-            F.to_json(F.col("item")).alias("item_json"),
-        )
+        inline_rows(parsed, ["response_id", *extra_cols], tool_item_array(keywords))
         .dropDuplicates(["response_id", "item_no"])
     )
 
@@ -95,18 +112,9 @@ def tool_items(responses: DataFrame, keywords=TOOL_KEYWORDS, extra_cols=()) -> D
 def function_calls(responses: DataFrame, extra_cols=()) -> DataFrame:
     """Name, call id and arguments of every ``function_call`` output item."""
     parsed = parse_payloads(responses.select("response_id", *extra_cols, "payload"))
-    item = F.col("item")
     return (
-        explode_rows(parsed, ["response_id", *extra_cols], _items(), "item", pos="pos")
-        .where(_type(item) == "function_call")
-        .select(
-            "response_id",
-            F.col("pos").cast("int").alias("pos"),
-            F.coalesce(F.try_variant_get(item, "$.call_id", "string"), F.lit("")).alias("call_id"),
-            F.coalesce(F.try_variant_get(item, "$.name", "string"), F.lit("")).alias("name"),
-            F.coalesce(F.try_variant_get(item, "$.arguments", "string"), F.lit("{}")).alias("arguments"),
-            *extra_cols,
-        )
+        inline_rows(parsed, ["response_id", *extra_cols], function_call_array())
+        .select("response_id", "pos", "call_id", "name", "arguments", *extra_cols)
         .dropDuplicates(["response_id", "pos"])
     )
 
@@ -179,26 +187,33 @@ def tool_usage_by_day(items: DataFrame) -> DataFrame:
     )
 
 
-def ingest_rows(responses: DataFrame) -> DataFrame:
+def ingest_rows(responses: DataFrame, with_items: bool = False) -> DataFrame:
     """Per response: metadata, shape, answer and counts of tool items and calls.
 
-    Works on a batch or a stream (no aggregation or shuffle).
+    With ``with_items`` the rows also carry the ``tool_items`` and
+    ``function_calls`` arrays, so one parse of the payload feeds the side
+    tables too.  Works on a batch or a stream (no aggregation or shuffle).
     """
     parsed = parse_payloads(responses)
     shape, answer = shape_and_answer()
-    items = _items()
-    n_tool = F.coalesce(F.array_size(F.filter(items, lambda x: is_tool_item(x))), F.lit(0))
-    n_fc = F.coalesce(F.array_size(F.filter(items, lambda x: _type(x) == "function_call")), F.lit(0))
     is_resp = shape == "response"
-    return parsed.select(
+    staged = parsed.select(
         "response_id", "created_at", "logged_at", "agent_name", "user_id", "model", "status",
         shape.alias("shape"),
         answer.alias("answer"),
-        F.when(is_resp, n_tool).otherwise(0).cast("int").alias("n_tool_items"),
-        F.when(is_resp, n_fc).otherwise(0).cast("int").alias("n_function_calls"),
-        (shape != "invalid").alias("valid"),
+        F.when(is_resp, tool_item_array()).alias("tool_items"),
+        F.when(is_resp, function_call_array()).alias("function_calls"),
+        "payload",
+    )
+    out = staged.select(
+        "response_id", "created_at", "logged_at", "agent_name", "user_id", "model", "status", "shape", "answer",
+        F.coalesce(F.array_size("tool_items"), F.lit(0)).cast("int").alias("n_tool_items"),
+        F.coalesce(F.array_size("function_calls"), F.lit(0)).cast("int").alias("n_function_calls"),
+        (F.col("shape") != "invalid").alias("valid"),
         "payload",
+        *(["tool_items", "function_calls"] if with_items else []),
     )
+    return out
 
 
 CLEAN_COLUMNS = [

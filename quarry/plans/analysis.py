@@ -75,6 +75,7 @@ def image_analysis_extract(spark: SparkSession, base_dir: str, out_dir: str | No
         summary.alias("summary"),
         F.coalesce(A.n_items(), F.lit(0)).cast("int").alias("n_items"),
     ).select(*EXTRACT_COLUMNS)
-    out.write.mode("overwrite").partitionBy("analyzer_id").parquet(f"{out_dir}/fields")
+    out.hint("rebalance", "analyzer_id").write.mode("overwrite").partitionBy("analyzer_id").parquet(
+        f"{out_dir}/fields")
     out.where("needs_retry").write.mode("overwrite").parquet(f"{out_dir}/needs_retry")
     return spark.read.parquet(f"{out_dir}/fields").select(*EXTRACT_COLUMNS)

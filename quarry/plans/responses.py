@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import new_work_dir, read_table
+from quarry.functions.rows import inline_rows
 from quarry.functions.times import utc_date
 from quarry.operators import responses as R
 
@@ -49,24 +50,35 @@ def tool_usage_by_agent_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_response_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean table by day, quarantine of unreadable payloads, side tables.
 
-    Every write replaces its target, so rerunning over the same input yields
-    the same tables.  Returns the clean table read back.
+    The log is parsed once: de-duplicated rows with their tool-item and
+    function-call arrays are written to a staging table in the run's folder,
+    and the four tables are projections of it.  Every write replaces its
+    target, so rerunning over the same input yields the same tables.
+    Returns the clean and quarantined rows read back.
     """
     out_dir = out_dir or new_work_dir(spark, "responses")
     log = _log(spark, base_dir)
-    rows = R.ingest_rows(log).dropDuplicates(["response_id"])
+    rows = R.ingest_rows(log, with_items=True).dropDuplicates(["response_id"])
+    # Only quarantined rows keep their raw payload.
+    rows.withColumn("payload", F.when(~F.col("valid"), F.col("payload"))).write.mode("overwrite").parquet(
+        f"{out_dir}/stage")
+    st = spark.read.parquet(f"{out_dir}/stage")
     (
-        rows.where("valid")
+        st.where("valid")
         .select(*R.CLEAN_COLUMNS, utc_date(F.col("created_at")).alias("day"))
+        # Few files per day: adaptive execution merges small day groups and
+        # splits a crowded day over several tasks.
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(f"{out_dir}/clean")
     )
-    rows.where(~F.col("valid")).select(*R.CLEAN_COLUMNS, "payload").write.mode("overwrite").parquet(
+    st.where(~F.col("valid")).select(*R.CLEAN_COLUMNS, "payload").write.mode("overwrite").parquet(
         f"{out_dir}/quarantine"
     )
-    R.tool_items(log).write.mode("overwrite").parquet(f"{out_dir}/tool_items")
-    R.function_calls(log).write.mode("overwrite").parquet(f"{out_dir}/function_calls")
+    inline_rows(st, ["response_id"], F.col("tool_items")).write.mode("overwrite").parquet(f"{out_dir}/tool_items")
+    inline_rows(st, ["response_id"], F.col("function_calls")).write.mode("overwrite").parquet(
+        f"{out_dir}/function_calls")
     clean = spark.read.parquet(f"{out_dir}/clean").select(*R.CLEAN_COLUMNS)
     bad = spark.read.parquet(f"{out_dir}/quarantine").select(*R.CLEAN_COLUMNS)
     return clean.unionByName(bad)
