@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import agents, conversations, responses as R, threads, tools
@@ -126,6 +128,33 @@ def test_conversation_history(spark):
     assert last == {(1, 1): 2, (1, 3): 2, (1, 5): 2, (2, 0): 1}
 
 
+@pytest.mark.parametrize("block_turns", [1, 2, 3, 7, 4096])
+def test_last_n_history_is_exact_for_any_turn_block(spark, block_turns):
+    # Made-up conversations with gaps of every size, resent turns and one
+    # conversation much longer than the others.
+    rng = random.Random(11)
+    rows = []
+    for conv, length in [(1, 120), (2, 9), (3, 1)]:
+        turn = 0
+        for _ in range(length):
+            role = rng.choice(["user", "assistant", "user", "system"])
+            rows.append((conv, turn, role, f"m{conv}-{turn}", T0))
+            if rng.random() < 0.1:
+                rows.append((conv, turn, role, f"m{conv}-{turn}", T0 + dt.timedelta(hours=1)))
+            turn += rng.choice([1, 1, 1, 2, 5, 13])
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, received_at timestamp")
+    n = 4
+    want = {}
+    for conv in {r[0] for r in rows}:
+        seq = sorted({(r[1], r[2], r[3]) for r in rows if r[0] == conv})
+        for i, (turn, role, _) in enumerate(seq):
+            if role == "user":
+                want[(conv, turn)] = [(ro, tx) for _, ro, tx in seq[max(0, i - n + 1):i + 1]]
+    got = {(r.conv_id, r.turn): [(m.role, m.content) for m in r.messages]
+           for r in conversations.conversation_history(df, n, block_turns=block_turns).collect()}
+    assert got == want
+
+
 def test_agent_resolution(spark):
     versions = spark.createDataFrame([
         ("a", 1, T0, "m1", None, None), ("a", 3, T0 + dt.timedelta(2), "m3", "i", ["t"]),
