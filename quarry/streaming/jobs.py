@@ -69,13 +69,9 @@ def stream_history(turns: DataFrame, out_dir: str, checkpoint: str, max_turns: i
     cols = ["conv_id", "turn", "role", "text", "received_at"]
 
     def step(batch: DataFrame, epoch: int) -> None:
-        fresh = conversations.distinct_turns(batch.select(*cols)).withColumn(
-            "bucket", KL.bucket_of(F.col("conv_id")))
-        seen = KL.read_log(spark, turns_path)
-        if seen is not None:
-            seen = seen.where(F.col("epoch") < epoch)
-            fresh = fresh.join(seen.select("conv_id", "turn"), ["conv_id", "turn"], "left_anti")
-        fresh = fresh.persist()
+        arrived = conversations.distinct_turns(batch.select(*cols)).withColumn(
+            "bucket", KL.bucket_of(F.col("conv_id"))).persist()
+        fresh = KL.unseen(arrived, KL.read_log(spark, turns_path), ["conv_id", "turn"], epoch).persist()
         try:
             KL.write_epoch(fresh, turns_path, epoch, bucketed=True)
             buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
@@ -89,6 +85,7 @@ def stream_history(turns: DataFrame, out_dir: str, checkpoint: str, max_turns: i
             KL.write_epoch(hist, hist_path, epoch)
         finally:
             fresh.unpersist()
+            arrived.unpersist()
 
     w = turns.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return _start(w, available_now)
@@ -112,13 +109,9 @@ def stream_tool_json(parts: DataFrame, out_dir: str, checkpoint: str,
     cols = ["result_id", "pos", "part_type", "text", "server_id", "tool_name"]
 
     def step(batch: DataFrame, epoch: int) -> None:
-        fresh = batch.select(*cols).dropDuplicates(["result_id", "pos"]).withColumn(
-            "bucket", KL.bucket_of(F.col("result_id")))
-        seen = KL.read_log(spark, parts_path)
-        if seen is not None:
-            fresh = fresh.join(seen.where(F.col("epoch") < epoch).select("result_id", "pos"),
-                               ["result_id", "pos"], "left_anti")
-        fresh = fresh.persist()
+        arrived = batch.select(*cols).dropDuplicates(["result_id", "pos"]).withColumn(
+            "bucket", KL.bucket_of(F.col("result_id"))).persist()
+        fresh = KL.unseen(arrived, KL.read_log(spark, parts_path), ["result_id", "pos"], epoch).persist()
         try:
             KL.write_epoch(fresh, parts_path, epoch, bucketed=True)
             buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
@@ -131,6 +124,7 @@ def stream_tool_json(parts: DataFrame, out_dir: str, checkpoint: str,
             KL.write_epoch(res, res_path, epoch)
         finally:
             fresh.unpersist()
+            arrived.unpersist()
 
     w = parts.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return _start(w, available_now)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.joins import bounded_broadcast
+
 N_BUCKETS = 64
 
 
@@ -47,3 +49,19 @@ def latest(log: DataFrame, keys) -> DataFrame:
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
     return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
+def unseen(fresh: DataFrame, log: DataFrame | None, keys, before_epoch: int) -> DataFrame:
+    """Rows of ``fresh`` whose keys no epoch before ``before_epoch`` stored.
+
+    The stored log grows with the stream while a micro-batch stays small, so
+    the log is only scanned: it is semi-joined with the batch's keys (broadcast
+    when their number is within bound) to find the few keys already stored,
+    and the batch is then anti-joined with that small set.
+    """
+    keys = list(keys)
+    if log is None:
+        return fresh
+    batch_keys = bounded_broadcast(fresh.select(*keys).distinct())
+    stored = log.where(F.col("epoch") < before_epoch).select(*keys).join(batch_keys, keys, "left_semi")
+    return fresh.join(stored.distinct(), keys, "left_anti")
