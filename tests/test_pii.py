@@ -121,3 +121,29 @@ def test_spans_match_brute_force(spark, texts):
         got.setdefault(r.doc_id, []).append((r.offset, r.length, r.category, r.value))
     for i, t in enumerate(texts):
         assert sorted(got.get(i, [])) == sorted(brute_spans(t)), t
+
+
+def test_agent_exposure_counts_spans_responses_and_answers(spark, tmp_dir):
+    import datetime as dt
+
+    # Made-up log rows: one repeated delivery, a null agent, an unreadable payload.
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [
+        ("r1", "a", '{"output_text":"CPF 123.456.789-09 e 111.222.333-44"}'),
+        ("r1", "a", '{"output_text":"CPF 123.456.789-09 e 111.222.333-44"}'),
+        ("r2", "a", '{"output_text":"nada aqui"}'),
+        ("r3", "a", '{"choices":[{"message":{"content":"ana@contoso.com"}}]}'),
+        ("r4", None, '{"output_text":"tel (11) 91234-5678"}'),
+        ("r5", "a", "{not json"),
+    ]
+    df = spark.createDataFrame(
+        [(rid, None, t0, t0, ag, 1, "m", "completed", p) for rid, ag, p in rows],
+        "response_id string, previous_response_id string, created_at timestamp, logged_at timestamp, "
+        "agent_name string, user_id long, model string, status string, payload string",
+    )
+    df.write.parquet(f"{tmp_dir}/responses.parquet")
+    from quarry.plans import privacy as plans
+
+    got = {(r.agent_name, r.category): (r.spans, r.responses, r.answered)
+           for r in plans.agent_pii_exposure(spark, tmp_dir).collect()}
+    assert got == {("a", "CPF"): (2, 1, 3), ("a", "EMAIL"): (1, 1, 3), (None, "TELEFONE"): (1, 1, 1)}
