@@ -50,7 +50,8 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     CPU-heavy row work (regex scans, JSON parsing, tokenizing) over a table
     stored as a single row group would otherwise run in one task.  Large
     inputs already arrive in many splits and are returned untouched, as are
-    streams.
+    streams.  Meant for a freshly read table: counting the partitions of a
+    plan that already shuffles would run that shuffle.
     """
     if df.isStreaming:
         return df
@@ -58,3 +59,8 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     if df.rdd.getNumPartitions() < par:
         return df.repartition(par, key)
     return df
+
+
+def read_spread(spark: SparkSession, base_dir: str, name: str, key: str) -> DataFrame:
+    """:func:`read_table` followed by :func:`spread` on ``key``."""
+    return spread(read_table(spark, base_dir, name), key)

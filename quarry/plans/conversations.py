@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import read_table
+from quarry.context import read_spread, read_table
 from quarry.operators import agents, conversations, requests, threads
 from quarry.operators import responses as R
 
@@ -39,7 +39,8 @@ def thread_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def thread_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     log = read_table(spark, base_dir, "responses")
-    return threads.thread_transcripts(threads.link_threads(log), R.response_texts(log), log)
+    answers = R.response_texts(read_spread(spark, base_dir, "responses", "response_id"))
+    return threads.thread_transcripts(threads.link_threads(log), answers, log)
 
 
 def _requests(spark, base_dir):

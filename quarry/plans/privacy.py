@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import read_table
+from quarry.context import read_spread, read_table
 from quarry.functions.rows import explode_rows
 from quarry.operators import privacy, responses
 
 
 def _texts(spark, base_dir):
-    return read_table(spark, base_dir, "pii_texts")
+    return read_spread(spark, base_dir, "pii_texts", "doc_id")
 
 
 def detect_pii(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def conversation_pii_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def redact_response_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Redact the answer text of every logged response."""
-    logs = read_table(spark, base_dir, "responses").select("response_id", "agent_name", "payload")
+    logs = read_spread(spark, base_dir, "responses", "response_id").select("response_id", "agent_name", "payload")
     parsed = responses.parse_payloads(logs)
     _, answer = responses.shape_and_answer()
     answers = parsed.select("response_id", "agent_name", answer.alias("answer")).where(

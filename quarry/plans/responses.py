@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import new_work_dir, read_table
+from quarry.context import new_work_dir, read_spread
 from quarry.functions.rows import inline_rows
 from quarry.functions.times import utc_date
 from quarry.operators import responses as R
@@ -14,7 +14,7 @@ ALLOWED_TOOLS = ["redact_pii_from_text", "search_docs"]
 
 
 def _log(spark, base_dir):
-    return read_table(spark, base_dir, "responses")
+    return read_spread(spark, base_dir, "responses", "response_id")
 
 
 def response_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import new_work_dir, read_table
+from quarry.context import new_work_dir, read_spread, read_table
 from quarry.operators import tools
 from quarry.operators import responses as R
 
@@ -42,18 +42,18 @@ def tool_redaction_results(spark: SparkSession, base_dir: str, out_dir: str | No
 
 def recover_model_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Redaction fields from model answers holding a JSON object."""
-    answers = R.response_texts(read_table(spark, base_dir, "responses")).where(F.col("answer").isNotNull())
+    answers = R.response_texts(read_spread(spark, base_dir, "responses", "response_id")).where(F.col("answer").isNotNull())
     return tools.recover_model_json(answers)
 
 
 def enrich_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    calls = R.function_calls(read_table(spark, base_dir, "responses"))
+    calls = R.function_calls(read_spread(spark, base_dir, "responses", "response_id"))
     out = tools.enrich_lookup(calls, read_table(spark, base_dir, "person_ages"))
     return out.select("response_id", "pos", "name", "age", "count", "found")
 
 
 def run_tools(spark: SparkSession, base_dir: str) -> DataFrame:
-    calls = R.function_calls(read_table(spark, base_dir, "responses"))
+    calls = R.function_calls(read_spread(spark, base_dir, "responses", "response_id"))
     registry = {"consultar_idade": tools.age_lookup_tool(read_table(spark, base_dir, "person_ages"))}
     return tools.run_tools(calls, registry)
 
