@@ -52,7 +52,7 @@ def latest(log: DataFrame, keys) -> DataFrame:
 
 
 def unseen(fresh: DataFrame, log: DataFrame | None, keys, before_epoch: int) -> DataFrame:
-    """Rows of ``fresh`` whose keys no epoch before ``before_epoch`` stored.
+    """Rows of ``fresh`` (one per key) whose keys no epoch before ``before_epoch`` stored.
 
     The stored log grows with the stream while a micro-batch stays small, so
     the log is only scanned: it is semi-joined with the batch's keys (broadcast
@@ -62,6 +62,6 @@ def unseen(fresh: DataFrame, log: DataFrame | None, keys, before_epoch: int) ->
     keys = list(keys)
     if log is None:
         return fresh
-    batch_keys = bounded_broadcast(fresh.select(*keys).distinct())
+    batch_keys = bounded_broadcast(fresh.select(*keys))
     stored = log.where(F.col("epoch") < before_epoch).select(*keys).join(batch_keys, keys, "left_semi")
     return fresh.join(stored.distinct(), keys, "left_anti")
