@@ -38,3 +38,18 @@ def test_array_expression_is_not_copied_into_a_filter(spark, capsys):
     plain = evaluations(df.select("id", F.explode("arr").alias("n")))
     mine = evaluations(explode_rows(df, ["id"], F.col("arr"), "n"))
     assert mine == 1 and plain >= mine
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from quarry.functions.times import utc_date
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.sql("SELECT timestamp'2026-01-01 01:00:00Z' AS a, timestamp'2025-12-31 23:30:00Z' AS b")
+        row = df.select(utc_date(F.col("a")).alias("a"), utc_date(F.col("b")).alias("b")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.a, row.b) == (dt.date(2026, 1, 1), dt.date(2025, 12, 31))
