@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.context import read_spread, read_table
 from quarry.functions.rows import explode_rows
-from quarry.operators import privacy, responses
+from quarry.operators import conversations, privacy, responses
 
 
 def _texts(spark, base_dir):
@@ -55,8 +55,9 @@ def pii_distinct_values_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conversation_pii_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spans in chat messages; a resent turn is scanned once."""
-    turns = read_table(spark, base_dir, "chat_turns").select("conv_id", "turn", "role", "text")
-    turns = turns.dropDuplicates(["conv_id", "turn"])
+    # A resent turn keeps its earliest arrival, as the conversation histories do.
+    turns = conversations.distinct_turns(
+        read_table(spark, base_dir, "chat_turns").select("conv_id", "turn", "role", "text", "received_at"))
     spans = privacy.detect_pii(turns, keys=("conv_id", "turn", "role"))
     return spans.select("conv_id", "turn", "role", "category", "value", "offset", "length")
 
