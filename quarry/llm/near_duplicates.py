@@ -9,8 +9,9 @@ for bits that agree by chance.  Pairs that could reach the threshold are confirm
 the full shingle sets of both texts.
 
 Inside a band's bucket not all pairs are formed.  Every member is first compared with
-the bucket's hub, the member that shares most buckets with others; only members that
-this leaves in different groups are then compared with each other.
+the bucket's hub, the member that shares most buckets with others.  Only where this
+leaves a hub's neighbours in different groups are their full sets compared in blocks,
+which yield the few links that join groups.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ HASHES = 128
 BITS = 2
 #: Standard errors that an estimate may fall short of the threshold.
 SLACK = 4.5
+#: Texts of one hub that are compared with each other at once.
+BLOCK = 512
 
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -148,20 +151,18 @@ def near_duplicates(
         digests.select(F.col("first").alias("id"), "d1", "d2", "n"), ["id", "d1", "d2", "n"]
     ).dropDuplicates(["id", "d1", "d2", "n"])
     members = distinct.select("id", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = members.join(sizes, "band").checkpoint()
+    crowded = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = members.join(crowded, "band").checkpoint()
     rank = shared.groupBy("id").agg(F.sum("size").alias("rank"))
     hubs = shared.join(rank, "id").groupBy("band").agg(F.max(F.struct("rank", -F.col("id"))).alias("top"))
     starred = shared.join(hubs.select("band", (-F.col("top.col2")).alias("hub")), "band")
     first = _linked(starred.select(F.col("id").alias("a"), F.col("hub").alias("b")), known, texts, shingle_words, percent).checkpoint()
 
     groups = connected_components(first)
-    placed = shared.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("part"))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("band")
-    rest = placed.join(mixed, "band").join(known.select("id", "bits"), "id")
-    other = rest.select("band", F.col("id").alias("id2"), F.col("part").alias("part2"), F.col("bits").alias("bits2"))
-    across = rest.join(other, (rest.band == other.band) & (F.col("part") < F.col("part2")) & _alike("bits", "bits2", percent))
-    second = _linked(across.select(F.col("id").alias("a"), F.col("id2").alias("b")), None, texts, shingle_words, percent).checkpoint()
+    near = starred.select("hub", "id").distinct().join(groups, F.col("id") == F.col("node"), "left")
+    near = near.select("hub", "id", F.coalesce("component", "id").alias("part")).checkpoint()
+    sizes = near.groupBy("hub").agg(F.count("*").alias("size"), F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
+    second = _rest(near.join(sizes.select("hub", "size"), "hub"), texts, shingle_words, percent).checkpoint()
 
     found = connected_components(copies.union(first).union(second))
     result = sketches.select("id", "n").join(found, F.col("id") == F.col("node"), "left")
@@ -172,17 +173,16 @@ def near_duplicates(
     )
 
 
-def _linked(pairs: DataFrame, signatures: DataFrame | None, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that are confirmed, after the signatures' estimate if given."""
+def _linked(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that the signatures let pass and the full sets confirm."""
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    if signatures is not None:
-        pairs = (
-            pairs.join(signatures.select(F.col("id").alias("a"), F.col("bits").alias("x")), "a")
-            .join(signatures.select(F.col("id").alias("b"), F.col("bits").alias("y")), "b")
-            .where(_alike("x", "y", percent))
-            .select("a", "b")
-        )
-    pairs = pairs.checkpoint()
+    pairs = (
+        pairs.join(signatures.select(F.col("id").alias("a"), F.col("bits").alias("x")), "a")
+        .join(signatures.select(F.col("id").alias("b"), F.col("bits").alias("y")), "b")
+        .where(_alike("x", "y", percent))
+        .select("a", "b")
+        .checkpoint()
+    )
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = texts.join(bounded_broadcast(involved), "id", "left_semi")
     return (
@@ -193,6 +193,67 @@ def _linked(pairs: DataFrame, signatures: DataFrame | None, texts: DataFrame, k:
     )
 
 
+def _forest(k: int, percent: int):
+    """Links that join different parts within two blocks of a hub's neighbours.
+
+    Sizes of all intersections come from products of the 0/1 matrix of texts and
+    shingles; of the pairs that reach the threshold, only those that join parts remain.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, parts = table["id"].to_pylist(), table["part"].to_pylist()
+        sets = [h[a:b] for c in table["text"].chunks for words in hash_words(c, SPACED) for h, off in [_distinct(words, k)] for a, b in zip(off[:-1], off[1:], strict=True)]
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        found, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = np.cumsum(counts > 1) - 1
+        keep = counts[at] > 1
+        owner, column = owner[keep], shared[at[keep]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            a, b = np.searchsorted(column, [start, start + 4096])
+            part = np.zeros((len(sets), 4096), np.float32)
+            part[owner[a:b], column[a:b] - start] = 1
+            both += part @ part.T
+        linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        root = {p: p for p in parts}
+
+        def top(p: int) -> int:
+            while root[p] != p:
+                root[p] = p = root[root[p]]
+            return p
+
+        links = []
+        for i, j in zip(*np.nonzero(np.triu(linked, 1)), strict=True):
+            x, y = top(parts[i]), top(parts[j])
+            if x != y:
+                root[x] = y
+                links.append((ids[i], ids[j]))
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _rest(near: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links between the parts (``part``) that remain among each hub's ``size`` neighbours.
+
+    Neighbours are dealt into blocks of about ``BLOCK``; every two blocks meet in a task.
+    """
+    involved = near.select("id").distinct()
+    texts = texts.join(bounded_broadcast(involved), "id", "left_semi").dropDuplicates(["id"])
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    met = near.select("hub", "id", "part", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    return (
+        met.select("hub", "id", "part", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+        .join(texts, "id").groupBy("hub", "x", "y").applyInArrow(_forest(k, percent), "a long, b long")
+    )
+
+
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that repeat one with a smaller ``doc_id``, nearly or exactly."""
     dropped = near_duplicates(docs, shingle_words, percent).where("not kept").select("doc_id")
