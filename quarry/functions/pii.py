@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Core categories.  A digit is ASCII 0-9.
-EMAIL = r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# Core categories.  A digit is ASCII 0-9.  A host name has 127 labels at most; the
+# bound also keeps the matcher, which nests per label, from overflowing its stack.
+EMAIL = r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.){1,127}[A-Za-z]{2,}"
 CPF = r"[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}|[0-9]{11}"
 RG = r"[0-9]{2}\.[0-9]{3}\.[0-9]{3}-[0-9Xx]"
 PHONE = r"(?:\+55 )?(?:[0-9]{2} |\([0-9]{2}\) )[0-9]{4,5}-[0-9]{4}"
@@ -44,7 +45,7 @@ NAME = (
 )
 ADDRESS = (
     r"(?:" + "|".join(w.replace(".", r"\.") for w in STREET_WORDS) + r")"
-    r" [\p{L}0-9'. ]{1,80}?, ?(?:n[º°o.]? ?)?[0-9]{1,6}"
+    r" [\p{L}0-9'. ]+?, ?(?:n[º°o.]? ?)?[0-9]+"
 )
 
 CORE_PATTERN = r"(?<![0-9])(?:" + "|".join([EMAIL, CPF, RG, PHONE]) + r")(?![0-9])"
@@ -53,6 +54,9 @@ FULL_PATTERN = (
     + "|" + ADDRESS + "|" + NAME
 )
 
+#: Spans whose lengths are summed together.
+BLOCK = 256
+
 # Marker text per category; names and addresses only with the full rule set.
 MARKERS = {
     "CPF": "[CPF]", "RG": "[RG]", "EMAIL": "[EMAIL]", "TELEFONE": "[TELEFONE]",
@@ -93,14 +97,32 @@ def scan(text: Column, full: bool = False) -> tuple[Column, Column]:
     return F.split(text, pat, -1), F.regexp_extract_all(text, F.lit(pat), 0)
 
 
-def spans(gaps: Column, matches: Column, full: bool = False) -> Column:
-    """array<struct<category, value, offset, length>> in offset order."""
-    gap_len = F.transform(gaps, lambda g: F.length(g))
-    m_len = F.transform(matches, lambda m: F.length(m))
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda a, x: a + x)
+
+
+def steps(gaps: Column, matches: Column) -> Column:
+    """The length of each gap with the match after it."""
+    return F.zip_with(gaps, matches, lambda g, m: F.length(g) + F.coalesce(F.length(m), F.lit(0)))
+
+
+def block_steps(steps: Column) -> Column:
+    """Sums of ``BLOCK`` steps each, so that an offset needs no sum over all spans before it."""
+    starts = F.sequence(F.lit(0), F.floor(F.size(steps) / BLOCK).cast("int"))
+    return F.transform(starts, lambda b: _sum(F.slice(steps, b * BLOCK + 1, F.lit(BLOCK))))
+
+
+def spans(gaps: Column, matches: Column, steps: Column, blocks: Column, full: bool = False) -> Column:
+    """array<struct<category, value, offset, length>> in offset order.
+
+    All arguments should be stored columns: expressions would run once per span.
+    """
 
     def one(m, i):
-        before = F.aggregate(F.slice(gap_len, 1, i + 1), F.lit(0), lambda a, x: a + x) + F.aggregate(
-            F.slice(m_len, 1, i), F.lit(0), lambda a, x: a + x
+        block = F.floor(i / BLOCK).cast("int")
+        before = (
+            _sum(F.slice(blocks, F.lit(1), block)) + _sum(F.slice(steps, block * BLOCK + 1, F.pmod(i, F.lit(BLOCK))))
+            + F.length(F.get(gaps, i))
         )
         return F.struct(
             category_of(m, full).alias("category"),
@@ -129,10 +151,6 @@ def redacted(gaps: Column, matches: Column, full: bool = False) -> Column:
     return rebuild(gaps, matches, lambda m: marker_of(category_of(m, full)))
 
 
-def masked(gaps: Column, matches: Column) -> Column:
-    return rebuild(gaps, matches, lambda m: F.repeat(F.lit("*"), F.length(m)))
-
-
 def entities(span_array: Column) -> Column:
     """array<struct<type, value>> from a span array, in offset order."""
     return F.transform(span_array, lambda s: F.struct(s["category"].alias("type"), s["value"].alias("value")))

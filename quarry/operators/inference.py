@@ -43,7 +43,7 @@ def batch_infer(requests: DataFrame, make_model: Callable[[], Callable[[list[str
                             errs.append(None)
                         except Exception as e:  # the row's own failure
                             outs.append(None)
-                            errs.append({"code": type(e).__name__, "message": str(e)[:1000]})
+                            errs.append({"code": type(e).__name__, "message": str(e)})
             yield pd.DataFrame({"request_id": [str(i) for i in ids], "output": outs, "error": errs})
 
     return requests.select(id_col, body_col).mapInPandas(run, OUTPUT_SCHEMA)

@@ -14,6 +14,8 @@ from quarry.functions.rows import explode_rows, inline_rows
 
 _GAPS = "__pii_gaps"
 _MATCHES = "__pii_matches"
+_STEPS = "__pii_steps"
+_BLOCKS = "__pii_blocks"
 
 
 def with_spans(df: DataFrame, text_col: str = "text", out: str = "spans", full: bool = False) -> DataFrame:
@@ -25,14 +27,12 @@ def with_spans(df: DataFrame, text_col: str = "text", out: str = "spans", full:
     return (
         df.withColumn(_GAPS, gaps)
         .withColumn(_MATCHES, matches)
-        .withColumn(out, pii.spans(F.col(_GAPS), F.col(_MATCHES), full))
+        .withColumn(_STEPS, pii.steps(F.col(_GAPS), F.col(_MATCHES)))
+        .withColumn(_BLOCKS, pii.block_steps(F.col(_STEPS)))
+        .withColumn(out, pii.spans(*map(F.col, (_GAPS, _MATCHES, _STEPS, _BLOCKS)), full))
     )
 
 
-def _drop_scan(df: DataFrame) -> DataFrame:
-    return df.drop(_GAPS, _MATCHES)
-
-
 def detect_pii(docs: DataFrame, text_col: str = "text", keys=("doc_id",), full: bool = False) -> DataFrame:
     """One row per personal-data span: keys, category, value, offset, length."""
     keys = list(keys)
@@ -44,8 +44,10 @@ def mask_pii(docs: DataFrame, text_col: str = "text", keys=("doc_id",), char: st
     """Overwrite every span with ``char``, keeping the length in code points."""
     keys = list(keys)
     gaps, matches = pii.scan(F.col(text_col))
-    masked = pii.rebuild(gaps, matches, lambda m: F.repeat(F.lit(char), F.length(m)))
-    return docs.select(
+    scanned = docs.select(*keys, gaps.alias(_GAPS), matches.alias(_MATCHES))
+    matches = F.col(_MATCHES)
+    masked = pii.rebuild(F.col(_GAPS), matches, lambda m: F.repeat(F.lit(char), F.length(m)))
+    return scanned.select(
         *keys,
         masked.alias("masked_text"),
         F.coalesce(F.array_size(matches), F.lit(0)).cast("int").alias("n_spans"),
@@ -112,15 +114,15 @@ def pii_summary(spans: DataFrame, doc_key: str = "doc_id") -> DataFrame:
 
     ``spans`` has one row per span with ``category`` and ``value``.
     """
-    return (
-        spans.rollup("category")
-        .agg(
-            F.count(F.lit(1)).alias("mentions"),
-            F.count_distinct("category", "value").alias("distinct_values"),
-            F.count_distinct(doc_key).alias("documents"),
-        )
-        .select("category", "mentions", "distinct_values", "documents")
+    names = ["mentions", "distinct_values", "documents"]
+    found = spans.rollup("category").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_distinct("category", "value").alias("distinct_values"),
+        F.count_distinct(doc_key).alias("documents"),
     )
+    # Without spans there is no total to roll up, so a total of zero is always added in.
+    none = spans.sparkSession.range(1).select(F.lit(None).cast("string").alias("category"), *[F.lit(0).cast("long").alias(n) for n in names])
+    return found.select("category", *names).union(none).groupBy("category").agg(*[F.max(n).alias(n) for n in names])
 
 
 def pii_distinct_values_approx(spans: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -21,7 +21,10 @@ def link_threads(responses: DataFrame, max_rounds: int = 64) -> DataFrame:
     ensure_checkpoint_dir(spark)
     nodes = responses.select("response_id", "previous_response_id").dropDuplicates(["response_id"])
     ids = nodes.select(F.col("response_id").alias("_pid"), F.lit(True).alias("_present"))
-    linked = nodes.join(ids, nodes["previous_response_id"] == ids["_pid"], "left")
+    # Thread roots have no predecessor to look up; joined, they would all meet under one null key.
+    linked = nodes.where("previous_response_id is not null").join(ids, F.col("previous_response_id") == F.col("_pid"), "left")
+    roots = nodes.where("previous_response_id is null").select("*", F.lit(None).cast("string").alias("_pid"), F.lit(None).cast("boolean").alias("_present"))
+    linked = linked.unionByName(roots)
     prev = F.col("previous_response_id")
     terminal = prev.isNull() | F.col("_present").isNull()
     state = linked.select(

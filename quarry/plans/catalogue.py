@@ -12,7 +12,7 @@ from quarry.operators import catalogue, inference, requests
 from quarry.plans import conversations
 
 IMAGE_MODEL = "gpt-4.1-mini"
-IMAGE_PROMPT = "Descreva a imagem em uma frase."
+IMAGE_PROMPT = "Descreva a imagem em uma frase"
 # Defaults printed by the catalogue listing for missing fields.
 MISSING_DEFAULTS = {"model_name": "(sem model_name)", "sku": "(sem sku)"}
 

@@ -32,23 +32,28 @@ def redact_pii_stream(texts: DataFrame, table_path: str, checkpoint: str,
 
 # ---- response log -------------------------------------------------------
 
-def stream_response_log(log: DataFrame, table_path: str, checkpoint: str, delay: str = "2 days",
+def stream_response_log(log: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
     """Ingest arriving log rows into the clean table, one row per response.
 
-    A repeated delivery is identical to the first, including ``logged_at``;
-    de-duplication keeps state per response id only while ``logged_at`` is
-    within ``delay`` of the newest row seen, so state stays bounded.  Rows
-    logged long after ``created_at`` are kept: the watermark is on log time.
+    A row is kept however late it arrives, and a repeated delivery is dropped
+    however late: each micro-batch looks its response ids up in the table, in
+    their buckets only.
     """
-    rows = (
-        log.withWatermark("logged_at", delay)
-        .dropDuplicatesWithinWatermark(["response_id"])
-        .transform(R.ingest_rows)
-        .select(*R.CLEAN_COLUMNS, utc_date(F.col("created_at")).alias("day"))
-    )
-    w = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .partitionBy("day").outputMode("append").option("path", table_path))
+    spark = log.sparkSession
+
+    def step(batch: DataFrame, epoch: int) -> None:
+        arrived = batch.dropDuplicates(["response_id"]).withColumn(
+            "bucket", KL.bucket_of(F.col("response_id"))).persist()
+        try:
+            fresh = KL.unseen(arrived, KL.read_log(spark, table_path), ["response_id"], epoch)
+            clean = fresh.transform(R.ingest_rows).select(
+                *R.CLEAN_COLUMNS, utc_date(F.col("created_at")).alias("day"), KL.bucket_of(F.col("response_id")).alias("bucket"))
+            KL.write_epoch(clean, table_path, epoch, bucketed=True)
+        finally:
+            arrived.unpersist()
+
+    w = log.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return _start(w, available_now)
 
 
@@ -143,7 +148,7 @@ def sales_file_stream(spark: SparkSession, watch_dir: str, glob: str = "*.csv",
 
     ``file_name`` is relative to ``watch_dir``.
     """
-    from quarry.sources.files import qualified_root, _relative
+    from quarry.sources.files import _relative, plain_path, qualified_root
 
     root = qualified_root(spark, watch_dir)
     r = (spark.readStream.format("text").option("wholetext", "true")
@@ -151,7 +156,7 @@ def sales_file_stream(spark: SparkSession, watch_dir: str, glob: str = "*.csv",
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     files = r.load(watch_dir).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    return files.withColumn("file_name", _relative(F.col("file_name"), root))
+    return files.withColumn("file_name", _relative(plain_path(F.col("file_name")), root))
 
 
 def stream_sales_files(files: DataFrame, out_dir: str, checkpoint: str,

@@ -62,6 +62,8 @@ def unseen(fresh: DataFrame, log: DataFrame | None, keys, before_epoch: int) ->
     keys = list(keys)
     if log is None:
         return fresh
+    if "bucket" in fresh.columns:  # only the batch's buckets are read
+        keys.insert(0, "bucket")
     batch_keys = bounded_broadcast(fresh.select(*keys))
     stored = log.where(F.col("epoch") < before_epoch).select(*keys).join(batch_keys, keys, "left_semi")
     return fresh.join(stored.distinct(), keys, "left_anti")

@@ -66,7 +66,7 @@ def test_odd_sales_rows(spark):
 def test_csv_validation(spark):
     lines = ["﻿data,pedido_id,produto,categoria,quantidade,preco_unitario,canal,cidade,vendedor",
              '2026-01-05,1,"Cinto, Couro",A,,1.50,Loja,X,Y\r', "", "2026-01-05,2,P,A,1,\"1,50\",L,X,Y",
-             "05/01/2026,3,P,A,1,1.50,L,X,Y", "2026-01-05,4,P,A,1,1.50,L,X", '2026-01-05,5,"a ""b""",A,1,2,L,X,Y']
+             "05/01/2026,3,P,A,1,1.50,L,X,Y", "2026-01-05,4,P,A,1,1.50,L,X", '2026-01-05,5,"a ""b""",A,1,2.0,L,X,Y']
     df = spark.createDataFrame([("f", i + 1, ln) for i, ln in enumerate(lines)], "file_name string, line_no long, line string")
     got = {r.line_no: r for r in sales_csv.parse_lines(df).collect()}
     assert set(got) == {2, 4, 5, 6, 7}
