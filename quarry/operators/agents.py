@@ -58,6 +58,26 @@ def resolve_as_of(requests: DataFrame, versions: DataFrame, at_col: str = "creat
     return requests.join(ranges, cond, "left").drop("_name", "valid_from", "valid_to")
 
 
+def compare_versions(runs: DataFrame) -> DataFrame:
+    """Per agent and version: runs, failures and leaks, and the change since the version before.
+
+    ``runs`` has agent_name, version, model, created_at and the booleans ``completed``,
+    ``no_answer`` and ``leaking``.  ``previous_version`` is the next lower one with runs.
+    """
+    def n_of(name):
+        return F.count(F.when(F.col(name), 1)).alias(name)
+
+    per = runs.groupBy("agent_name", "version").agg(
+        F.first("model").alias("model"), F.count(F.lit(1)).alias("responses"),
+        n_of("completed"), n_of("no_answer"), n_of("leaking"),
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
+    )
+    w = Window.partitionBy("agent_name").orderBy("version")
+    share = F.col("completed") / F.col("responses")
+    return per.withColumn("previous_version", F.lag("version").over(w)).withColumn(
+        "completed_change", F.round(share - F.lag(share).over(w), 6))
+
+
 def merge_versions(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
     """Upsert a batch into the catalogue at ``table_path``, keyed by (name, version).
 

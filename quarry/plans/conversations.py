@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import read_spread, read_table
+from quarry.functions import pii
 from quarry.operators import agents, conversations, requests, threads
 from quarry.operators import responses as R
 
@@ -59,6 +60,22 @@ def resolve_agents_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("response_id", "agent_name", "version", "model", "instructions", "tools")
 
 
+def compare_agent_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a new version of an agent did better: failures, missing answers and leaks."""
+    log = read_spread(spark, base_dir, "responses", "response_id").where("agent_name is not null")
+    _, answer = R.shape_and_answer()
+    answers = R.parse_payloads(log).select("response_id", "agent_name", "created_at", "status", answer.alias("answer"))
+    answer = F.col("answer")
+    runs = answers.select(
+        "response_id", "agent_name", "created_at",
+        (F.col("status") == "completed").alias("completed"),
+        (answer.isNull() | answer.isin(R.NO_CHOICES, R.NO_OUTPUT_TEXT)).alias("no_answer"),
+        answer.rlike(pii.pattern()).alias("leaking"),
+    ).dropDuplicates(["response_id"])
+    resolved = agents.resolve_as_of(runs, read_table(spark, base_dir, "agent_versions"))
+    return agents.compare_versions(resolved.where("version is not null"))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above that it can state.
 _DISTINCT_TURNS = """
 WITH t AS (

@@ -92,6 +92,40 @@ def agent_pii_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def pii_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which intake channel leaks most personal data."""
+    return privacy.pii_by_source(_texts(spark, base_dir))
+
+
+def grade_pii_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each span with a finer kind and a confidence; real CPFs told from look-alikes."""
+    return privacy.grade_entities(privacy.detect_pii(_texts(spark, base_dir)).drop("length")).select(
+        "doc_id", "offset", "category", "value", "valid_cpf", "subcategory", "confidence")
+
+
+def privacy_case_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary, redacted text and recommendations for each text."""
+    return privacy.case_reports(_texts(spark, base_dir), read_table(spark, base_dir, "privacy_advice"))
+
+
+def personal_data_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each person's identifiers occur in texts, chats and model answers."""
+    texts = privacy.detect_pii(_texts(spark, base_dir), keys=("doc_id", "received_at"))
+    # A resent turn counts once, as it first arrived.
+    turns = read_table(spark, base_dir, "chat_turns").groupBy("conv_id", "turn").agg(
+        F.min_by(F.struct("text", "sent_at"), "received_at").alias("t")).select("conv_id", "turn", "t.*")
+    turns = privacy.detect_pii(turns, keys=("conv_id", "turn", "sent_at"))
+    log = read_spread(spark, base_dir, "responses", "response_id").select("response_id", "created_at", "payload")
+    _, answer = responses.shape_and_answer()
+    answers = responses.parse_payloads(log).select("response_id", "created_at", answer.alias("answer"))
+    answers = privacy.detect_pii(answers.dropDuplicates(["response_id"]), "answer", keys=("response_id", "created_at"))
+    return privacy.inventory({
+        "texts": texts.select("category", "value", F.col("doc_id").cast("string").alias("record"), F.col("received_at").alias("at")),
+        "turns": turns.select("category", "value", F.concat_ws(":", "conv_id", "turn").alias("record"), F.col("sent_at").alias("at")),
+        "responses": answers.select("category", "value", F.col("response_id").alias("record"), F.col("created_at").alias("at")),
+    })
+
+
 EXPORT_SCHEMA = (
     "doc_id bigint, status string, n_total int, redacted_text string, "
     "detected_entities array<struct<type:string,value:string>>"

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import new_work_dir, read_spread, read_table
-from quarry.operators import tools
+from quarry.context import ensure_checkpoint_dir, new_work_dir, read_spread, read_table
+from quarry.operators import followups, tools
 from quarry.operators import responses as R
+from quarry.plans.responses import ALLOWED_TOOLS
 
 
 def tool_result_texts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,11 +54,32 @@ def enrich_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_tools(spark: SparkSession, base_dir: str) -> DataFrame:
-    calls = R.function_calls(read_spread(spark, base_dir, "responses", "response_id"))
+    # The calls are stored once: every tool reads its own from there, not from the log.
+    ensure_checkpoint_dir(spark)
+    calls = R.function_calls(read_spread(spark, base_dir, "responses", "response_id")).checkpoint()
     registry = {"consultar_idade": tools.age_lookup_tool(read_table(spark, base_dir, "person_ages"))}
     return tools.run_tools(calls, registry)
 
 
+def continue_agent_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The next request of every response that waits for function outputs or an approval.
+
+    Requests and blocked responses are written as two tables below ``out_dir`` and read back.
+    """
+    out_dir = out_dir or new_work_dir(spark, "follow-ups")
+    log = read_spread(spark, base_dir, "responses", "response_id")
+    rows = followups.continue_runs(log, run_tools(spark, base_dir), R.decide_approvals(log, ALLOWED_TOOLS)).checkpoint()
+    rows.where("not blocked").write.mode("overwrite").parquet(f"{out_dir}/requests")
+    rows.where("blocked").write.mode("overwrite").parquet(f"{out_dir}/blocked")
+    return spark.read.parquet(f"{out_dir}/requests").unionByName(spark.read.parquet(f"{out_dir}/blocked"))
+
+
+def ask_for_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A follow-up question for the sources of every answer that used web search."""
+    log = read_spread(spark, base_dir, "responses", "response_id")
+    return followups.source_requests(log, "Agora cite as fontes usadas na busca, se houver.")
+
+
 def build_response_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """A responses-style redaction request per text to screen."""
     from quarry.operators import requests
@@ -69,9 +91,6 @@ def build_response_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("request_id", "doc_id", "body")
 
 
-
-
-
 # Reference SQL (DuckDB dialect) for the tool jobs it can state.
 SELECT_TOOLS_SQL = """
 WITH t AS (SELECT DISTINCT server_id, pos, tool_name FROM server_tools),
