@@ -3,12 +3,15 @@
 Roots and depths come from pointer doubling: every round each unfinished
 response jumps to its current ancestor's ancestor, so a chain of length L
 needs about log2(L) rounds of one equi-join each, whatever the depth.  Each
-round is checkpointed to the shared folder to keep the plan short.  A round
-that finishes nobody leaves only responses that lead into a cycle.
+round is checkpointed to the shared folder to keep the plan short; responses
+already finished stay in the table of their round.  A round that finishes
+nobody leaves only responses that lead into a cycle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,28 +38,30 @@ def link_threads(responses: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(prev.isNull(), "ok").when(terminal, "orphan").alias("root_status"),
     ).checkpoint()
 
-    pending = state.where(~F.col("done")).count()
+    finished, todo = [state.where("done")], state.where("not done")
+    pending = todo.count()
     for _ in range(max_rounds):
         if pending == 0:
             break
-        look = state.select(
+        look = reduce(DataFrame.union, finished, todo).select(
             F.col("response_id").alias("_a"), F.col("anc").alias("_anc2"), F.col("dist").alias("_d2"),
             F.col("done").alias("_done2"), F.col("root_status").alias("_rs2"),
         )
-        todo = state.where(~F.col("done"))
         stepped = todo.join(look, todo["anc"] == look["_a"]).select(
             "response_id",
             F.col("_anc2").alias("anc"),
             (F.col("dist") + F.col("_d2")).alias("dist"),
             F.col("_done2").alias("done"),
             F.col("_rs2").alias("root_status"),
-        )
-        state = state.where("done").unionByName(stepped).checkpoint()
-        still = state.where(~F.col("done")).count()
+        ).checkpoint()
+        finished.append(stepped.where("done"))
+        todo = stepped.where("not done")
+        still = todo.count()
         if still == pending:
             break
         pending = still
 
+    state = reduce(DataFrame.union, finished, todo)
     return state.select(
         "response_id",
         F.when(F.col("done"), F.col("anc")).alias("root_id"),
