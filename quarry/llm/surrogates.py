@@ -3,9 +3,10 @@
 Every entity gets a replacement drawn from a keyed hash of its value: the same value
 always gets the same surrogate, so mentions still refer to each other.  A surrogate keeps
 its entity's form: digits stay digits and separators stay, addresses stay valid, card
-numbers keep a valid check digit, and names keep their gender and script.  Surrogates of
-different values are compared before use; where two meet, or one is a real value of the
-table, a new one is drawn.
+numbers keep a valid check digit, phone numbers keep their country code, and names keep
+their gender and script.  Surrogates of different values are compared before use; where
+two meet, or one is a real value of the table, a new one is drawn.  Where a form has too
+few values for that, the surrogates drawn later are longer than what they replace.
 """
 
 from __future__ import annotations
@@ -46,6 +47,10 @@ KINDS = {
     "phone": r"(?:\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,5}\)?){2,4}|\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,5})-[0-9]{4}(?![0-9])|\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,5}\)?){2,4}(?![0-9])",
     "name": _ANY_TITLE + r" \p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++)?",
 }
+#: Country codes of telephone numbers: one digit, the assigned pairs, else three digits.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+#: Draws that keep a value's length; each one after them adds a character.
+SAME_LENGTH_DRAWS = 5
 PATTERN = r"(?<![\p{L}0-9._%+-])(?:" + "|".join(KINDS.values()) + ")"
 
 
@@ -76,13 +81,21 @@ def _gender(m: Column) -> Column:
     return c
 
 
+def _trait(kind: Column, m: Column) -> Column:
+    """What a surrogate takes over from a mention: a name's gender, a phone number's country code."""
+    code = F.substring(F.regexp_extract(m, COUNTRY_CODE, 0), 2, 3)
+    return F.when(kind == "name", _gender(m)).when(kind == "phone", code).otherwise("")
+
+
 def _stream(key: str, kind: Column, value: Column, attempt: Column) -> Column:
     """256 hexadecimal digits drawn for a value."""
     return F.concat(*[F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(str(i)), kind, value, attempt.cast("string")), 256) for i in range(4)])
 
 
-def _number(stream: Column, at: int, below: int) -> Column:
-    return F.pmod(F.conv(F.substring(stream, 1 + 8 * at, 8), 16, 10).cast("long"), F.lit(below)).cast("int")
+def _number(stream: Column, at: int | Column, below: int) -> Column:
+    """The number below ``below`` at one of the 32 places of a stream."""
+    drawn = F.substring(stream, F.lit(1) + 8 * at, F.lit(8))
+    return F.pmod(F.conv(drawn, 16, 10).cast("long"), F.lit(below)).cast("int")
 
 
 def _same_shape(value: Column, stream: Column, hexadecimal: bool = False) -> Column:
@@ -119,11 +132,11 @@ def _pick(names: list[str], number: Column) -> Column:
 def _name(value: Column, gender: Column, stream: Column, attempt: Column) -> Column:
     """A name of the same gender and script; further attempts get longer family names."""
     c = None
+    places = F.sequence(F.lit(0), F.least(attempt, F.lit(20)) + 2)
     for script, syllables in SYLLABLES.items():
-        family = F.initcap(F.concat(*[_pick(syllables, _number(stream, i, len(syllables))) for i in range(3)],
-                                    F.when(attempt > 0, _pick(syllables, _number(stream, 3, len(syllables)))).otherwise("")))
-        female, male = (_pick(GIVEN[script, g], _number(stream, 4, len(GIVEN[script, g]))) for g in "fm")
-        given = F.when((gender == "f") | ((gender == "") & (_number(stream, 5, 2) == 0)), female).otherwise(male)
+        family = F.initcap(F.array_join(F.transform(places, lambda i: _pick(syllables, _number(stream, i, len(syllables)))), ""))
+        female, male = (_pick(GIVEN[script, g], _number(stream, 30, len(GIVEN[script, g]))) for g in "fm")
+        given = F.when((gender == "f") | ((gender == "") & (_number(stream, 31, 2) == 0)), female).otherwise(male)
         name = F.when(value.contains(" "), F.concat_ws(" ", given, family)).otherwise(family)
         c = name if c is None else F.when(value.rlike(r"^\p{IsCyrillic}"), name).otherwise(c)
     return c
@@ -131,28 +144,27 @@ def _name(value: Column, gender: Column, stream: Column, attempt: Column) -> Col
 
 def _surrogate(key: str) -> Column:
     """The replacement of an entity's value, for its current attempt."""
-    kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
+    kind, value, trait, attempt = F.col("kind"), F.col("value"), F.col("trait"), F.col("attempt")
     stream = _stream(key, kind, value, attempt)
     host = F.substring_index(value, "@", -1)
-    shaped = _same_shape(value, stream)
+    more = F.repeat(F.lit("0"), F.greatest(attempt - SAME_LENGTH_DRAWS, F.lit(0)))
+    shaped = _same_shape(F.concat(value, more), stream)
     return (
-        F.when(kind == "email", F.concat(_same_shape(F.substring_index(value, "@", 1), stream), F.lit("@"),
+        F.when(kind == "email", F.concat(_same_shape(F.concat(F.substring_index(value, "@", 1), more), stream), F.lit("@"),
                                          _same_shape(F.lit("abcdefgh"), _stream(key, F.lit("host"), host, F.lit(0))), F.lit(".example.com")))
         .when(kind == "secret", F.when(value.rlike("^[0-9a-f]+$"), _same_shape(value, stream, hexadecimal=True))
               .otherwise(F.concat(F.substring(value, 1, 4), F.substring(shaped, 5, 1000))))
         .when(kind == "ip", F.concat_ws(".", *[_number(stream, i, 254) + 1 for i in range(4)]))
         .when((kind == "card") & _passes(value), _with_check_digit(shaped))
-        .when(kind == "name", _name(value, F.col("gender"), stream, attempt))
+        .when(kind == "phone", F.concat(trait, F.substring(shaped, F.length(trait) + 1, F.length(shaped))))
+        .when(kind == "name", _name(value, trait, stream, attempt))
         .otherwise(shaped)
     )
 
 
 def _written(m: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the form of a mention: its separators, country code or title."""
-    code = F.when(kind == "phone", F.regexp_extract(m, r"^\+[0-9]{1,3}", 0)).otherwise("")
-    known = F.length(F.regexp_replace(code, "[^0-9]", ""))
-    rest = F.split(F.substring(m, F.length(code) + 1, F.length(m)), "")
-    start = F.struct(code.alias("text"), known.alias("n"))
+    """The surrogate in the form of a mention: its separators or title."""
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"))
 
     def put(done: Column, c: Column) -> Column:
         digit = c.between("0", "9")
@@ -161,8 +173,11 @@ def _written(m: Column, kind: Column, surrogate: Column) -> Column:
             (done["n"] + digit.cast("int")).alias("n"),
         )
 
+    def end(done: Column) -> Column:
+        return F.concat(done["text"], F.substring(surrogate, done["n"] + 1, F.length(surrogate)))
+
     return (
-        F.when(kind.isin("card", "phone", "id"), F.aggregate(rest, start, put)["text"])
+        F.when(kind.isin("card", "phone", "id"), F.aggregate(F.split(m, ""), start, put, end))
         .when(kind == "name", F.concat(F.regexp_extract(m, f"^{_ANY_TITLE} ", 0), surrogate))
         .otherwise(surrogate)
     )
@@ -171,18 +186,16 @@ def _written(m: Column, kind: Column, surrogate: Column) -> Column:
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     """A surrogate for each distinct ``kind`` and ``value``, no two alike and none a real value."""
     ensure_checkpoint_dir(values.sparkSession)
-    drawn = values.groupBy("kind", "value").agg(F.max("gender").alias("gender")).withColumn("attempt", F.lit(0))
+    drawn = values.groupBy("kind", "value").agg(F.max("trait").alias("trait")).withColumn("attempt", F.lit(0))
     while True:
         drawn = drawn.withColumn("surrogate", _surrogate(key)).checkpoint()
         turn = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("attempt", "value"))
         real = drawn.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
         checked = drawn.withColumn("turn", turn).join(real, ["kind", "surrogate"], "left")
         again = (F.col("turn") > 1) | F.col("real").isNotNull()
-        # Few digits leave few surrogates: after some attempts a real value may be reused.
-        again = again & (F.col("attempt") < 20)
         if checked.where(again).isEmpty():
             return drawn.select("kind", "value", "surrogate")
-        drawn = checked.select("kind", "value", "gender", (F.col("attempt") + again.cast("int")).alias("attempt"))
+        drawn = checked.select("kind", "value", "trait", (F.col("attempt") + again.cast("int")).alias("attempt"))
 
 
 def session_key(spark) -> str:
@@ -199,12 +212,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.col("text").cast("string")
-    row = F.xxhash64(text, F.length(text))
+    row = F.md5(text)
     found = F.posexplode(F.regexp_extract_all(text, F.lit(PATTERN), 0)).alias("at", "m")
     mentions = docs.where(text.isNotNull()).select(row.alias("_row"), found).distinct()
     mentions = mentions.withColumn("kind", _kind(F.col("m"))).withColumn("value", _value(F.col("kind"), F.col("m"))).checkpoint()
-    gender = F.when(F.col("kind") == "name", _gender(F.col("m"))).otherwise("")
-    table = surrogate_table(mentions.select("kind", "value", gender.alias("gender")), key)
+    table = surrogate_table(mentions.select("kind", "value", _trait(F.col("kind"), F.col("m")).alias("trait")), key)
     written = mentions.join(bounded_broadcast(table), ["kind", "value"]).withColumn("new", _written(F.col("m"), F.col("kind"), F.col("surrogate")))
     by_row = written.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("at", "new")))["new"].alias("_new")).checkpoint()
     gaps = F.split(text, PATTERN, -1)

@@ -206,6 +206,15 @@ def test_surrogates_keep_form_identity_and_all_other_text(spark):
     assert got[4] is None and got[5] == "" and got[6].endswith(".example.com")
 
 
+def test_surrogates_stay_distinct_where_a_form_has_few_values(spark):
+    # Invented addresses and numbers that use up their forms.
+    found = [*(f"{c}@x.org" for c in "abcdefghijklmnopqrstuvwxyz0123456789"), *(f"+351 {i:02} {j:02}" for i in range(0, 100, 3) for j in range(60))]
+    docs = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(docs, "k").collect()]
+    assert len(set(got)) == len(found) and not set(got) & set(found)
+    assert sum(t.startswith("+351 ") for t in got) == len(found) - 36
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id string, text string")
