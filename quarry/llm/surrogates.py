@@ -142,16 +142,20 @@ def _name(value: Column, gender: Column, stream: Column, attempt: Column) -> Col
     return c
 
 
-def _surrogate(key: str) -> Column:
-    """The replacement of an entity's value, for its current attempt."""
+def _with_surrogate(values: DataFrame, key: str) -> DataFrame:
+    """Add ``surrogate``: the replacement of each value, for its current attempt."""
     kind, value, trait, attempt = F.col("kind"), F.col("value"), F.col("trait"), F.col("attempt")
-    stream = _stream(key, kind, value, attempt)
-    host = F.substring_index(value, "@", -1)
+    # Stored as columns, or the hashes would be computed again for every character.
+    stream, host = F.col("_stream"), F.col("_host")
+    drawn = values.withColumns({
+        "_stream": _stream(key, kind, value, attempt),
+        "_host": _stream(key, F.lit("host"), F.substring_index(value, "@", -1), F.lit(0)),
+    })
     more = F.repeat(F.lit("0"), F.greatest(attempt - SAME_LENGTH_DRAWS, F.lit(0)))
     shaped = _same_shape(F.concat(value, more), stream)
-    return (
+    surrogate = (
         F.when(kind == "email", F.concat(_same_shape(F.concat(F.substring_index(value, "@", 1), more), stream), F.lit("@"),
-                                         _same_shape(F.lit("abcdefgh"), _stream(key, F.lit("host"), host, F.lit(0))), F.lit(".example.com")))
+                                         _same_shape(F.lit("abcdefgh"), host), F.lit(".example.com")))
         .when(kind == "secret", F.when(value.rlike("^[0-9a-f]+$"), _same_shape(value, stream, hexadecimal=True))
               .otherwise(F.concat(F.substring(value, 1, 4), F.substring(shaped, 5, 1000))))
         .when(kind == "ip", F.concat_ws(".", *[_number(stream, i, 254) + 1 for i in range(4)]))
@@ -160,6 +164,7 @@ def _surrogate(key: str) -> Column:
         .when(kind == "name", _name(value, trait, stream, attempt))
         .otherwise(shaped)
     )
+    return drawn.withColumn("surrogate", surrogate).drop("_stream", "_host")
 
 
 def _written(m: Column, kind: Column, surrogate: Column) -> Column:
@@ -188,7 +193,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     ensure_checkpoint_dir(values.sparkSession)
     drawn = values.groupBy("kind", "value").agg(F.max("trait").alias("trait")).withColumn("attempt", F.lit(0))
     while True:
-        drawn = drawn.withColumn("surrogate", _surrogate(key)).checkpoint()
+        drawn = _with_surrogate(drawn, key).checkpoint()
         turn = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("attempt", "value"))
         real = drawn.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
         checked = drawn.withColumn("turn", turn).join(real, ["kind", "surrogate"], "left")
