@@ -39,8 +39,9 @@ STREET_WORDS = [
 ]
 
 _NAME_WORD = r"\p{Lu}[\p{L}'\-]+"
+# The capital and the space are tried first: looking behind for every cue is slow.
 NAME = (
-    r"(?<=(?:" + "|".join(c.replace(".", r"\.") for c in NAME_CUES) + r") )"
+    r"(?=\p{Lu})(?<= )(?<=(?:" + "|".join(c.replace(".", r"\.") for c in NAME_CUES) + r") )"
     + _NAME_WORD + r"(?: (?:(?:da|de|do|das|dos) )?" + _NAME_WORD + r")*"
 )
 ADDRESS = (

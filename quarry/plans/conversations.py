@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import read_spread, read_table
+from quarry.context import new_work_dir, read_spread, read_table
 from quarry.functions import pii
-from quarry.operators import agents, conversations, requests, threads
+from quarry.operators import agents, chat_blocks, conversations, requests, threads
 from quarry.operators import responses as R
 
 CHAT_MODEL = "gpt-4.1-mini"
 SYSTEM_TEXT = "Voce e um assistente util"
 MAX_TURNS = 8
+SUMMARY_TEXT = "Resuma a conversa em portugues"
+SUMMARY_CHARS = 6000
 
 
 def conversation_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,6 +31,14 @@ def build_chat_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.chat_requests(hist, CHAT_MODEL, SYSTEM_TEXT, 0.2)
 
 
+def summarize_long_chats(spark: SparkSession, base_dir: str, max_chars: int = SUMMARY_CHARS, out_dir: str | None = None) -> DataFrame:
+    """Write a summary request for each block of a conversation that fits one model call."""
+    blocks = chat_blocks.message_blocks(read_table(spark, base_dir, "long_chats"), max_chars)
+    path = f"{out_dir or new_work_dir(spark, 'summaries')}/requests"
+    chat_blocks.summary_requests(blocks, CHAT_MODEL, SUMMARY_TEXT).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def link_threads(spark: SparkSession, base_dir: str) -> DataFrame:
     return threads.link_threads(read_table(spark, base_dir, "responses"))
 

@@ -9,6 +9,7 @@ from quarry.context import new_work_dir, read_spread
 from quarry.functions.rows import inline_rows
 from quarry.functions.times import utc_date
 from quarry.operators import responses as R
+from quarry.operators.sharing import share_log
 
 ALLOWED_TOOLS = ["redact_pii_from_text", "search_docs"]
 
@@ -47,6 +48,18 @@ def tool_usage_by_agent_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.tool_usage_by_day(items)
 
 
+def share_response_log(spark: SparkSession, base_dir: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the response log as a table for sharing: redacted, users under pseudonyms.
+
+    ``secret`` defaults to the session's ``spark.quarry.shareSecret``; set one, or user keys
+    can be guessed.
+    """
+    secret = spark.conf.get("spark.quarry.shareSecret", "") if secret is None else secret
+    path = f"{out_dir or new_work_dir(spark, 'shared')}/responses"
+    share_log(_log(spark, base_dir), secret).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def ingest_response_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean table by day, quarantine of unreadable payloads, side tables.
 
