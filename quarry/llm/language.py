@@ -136,9 +136,13 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataF
 def with_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those in which no language can be told.
 
-    Profiles are learned from the rows of ``docs`` that name their language.
+    Profiles are learned from the rows of ``docs`` that name their language.  Where none
+    does, every text with a letter stays.
     """
-    lost = identify_languages(docs, learn_profiles(docs)).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    lost = identify_languages(docs, profiles).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
     return docs.join(lost, "doc_id", "left_anti").select(docs.columns)
 
 

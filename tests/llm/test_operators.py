@@ -100,6 +100,12 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(new, {}).collect()} == {"und"}
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    rows = [(1, "The children are near the house", None), (2, "дом", None), (3, None, None), (4, "12 ... !", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language.with_language(docs).collect()) == [1, 2]
+
+
 def test_quality_separates_unseen_texts(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdeilmnorst", k=rng.randint(2, 8)))
