@@ -40,7 +40,7 @@ _ANY_TITLE = "(?:" + "|".join(t.replace(".", r"\.") for v in TITLES.values() for
 #: What each kind looks like, tried in this order where one may begin.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "secret": r"(?:[0-9a-f]{32,128}|(?:sk|ghp|xoxb|xoxp)[_-][A-Za-z0-9_-]{16,128}|AKIA[0-9A-Z]{16})(?![A-Za-z0-9_-])",
+    "secret": r"(?:[0-9a-f]{32,}+|(?:sk|ghp|xoxb|xoxp)[_-][A-Za-z0-9_-]{16,}+|AKIA[0-9A-Z]{16})(?![A-Za-z0-9_-])",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
     "id": r"(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2})(?![0-9])",
     "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
@@ -157,7 +157,7 @@ def _with_surrogate(values: DataFrame, key: str) -> DataFrame:
         F.when(kind == "email", F.concat(_same_shape(F.concat(F.substring_index(value, "@", 1), more), stream), F.lit("@"),
                                          _same_shape(F.lit("abcdefgh"), host), F.lit(".example.com")))
         .when(kind == "secret", F.when(value.rlike("^[0-9a-f]+$"), _same_shape(value, stream, hexadecimal=True))
-              .otherwise(F.concat(F.substring(value, 1, 4), F.substring(shaped, 5, 1000))))
+              .otherwise(F.concat(F.substring(value, 1, 4), F.substring(shaped, F.lit(5), F.length(shaped)))))
         .when(kind == "ip", F.concat_ws(".", *[_number(stream, i, 254) + 1 for i in range(4)]))
         .when((kind == "card") & _passes(value), _with_check_digit(shaped))
         .when(kind == "phone", F.concat(trait, F.substring(shaped, F.length(trait) + 1, F.length(shaped))))

@@ -212,6 +212,16 @@ def test_surrogates_keep_form_identity_and_all_other_text(spark):
     assert got[4] is None and got[5] == "" and got[6].endswith(".example.com")
 
 
+def test_long_secrets_are_replaced_whole(spark):
+    # Invented secrets.
+    found = ["sk-" + "a1B2" * 40, "0123456789abcdef" * 20, "ghp_" + "Zz09" * 500]
+    docs = spark.createDataFrame([(i, f"key {s} end") for i, s in enumerate(found)], "doc_id long, text string")
+    got = {r.doc_id: r.text.split() for r in surrogates.replace_personal_data(docs, "k").collect()}
+    for i, s in enumerate(found):
+        start, new, end = got[i]
+        assert (start, end) == ("key", "end") and len(new) == len(s) and new[4:20] != s[4:20] and new[-16:] != s[-16:]
+
+
 def test_surrogates_stay_distinct_where_a_form_has_few_values(spark):
     # Invented addresses and numbers that use up their forms.
     found = [*(f"{c}@x.org" for c in "abcdefghijklmnopqrstuvwxyz0123456789"), *(f"+351 {i:02} {j:02}" for i in range(0, 100, 3) for j in range(60))]
