@@ -24,7 +24,7 @@ from quarry.context import read_table
 from quarry.llm.wordhash import SPACED, Words, hash_words, mix, runs
 
 #: Words in an n-gram, at most.
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Bytes of text in a group.
 GROUP = 16 << 20
@@ -65,6 +65,15 @@ def _slices(grams: np.ndarray, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte, all lowest bytes first: the zeros of small numbers compress away."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _ask(order: int, parts: int):
     """A group's distinct n-grams, one row for each partition of the count table."""
 
@@ -72,11 +81,12 @@ def _ask(order: int, parts: int):
         grams, counts = _distinct(_texts(table), order)
         cut = _slices(grams, parts)
         full = np.flatnonzero(np.diff(cut))
+        steps = [np.diff(grams[cut[p] : cut[p + 1]], prepend=_EMPTY) for p in full]
         return pa.table({
             "part": pa.array(full, pa.int32()),
             "group": pa.array(np.full(len(full), table["group"][0].as_py()), pa.int32()),
-            "grams": pa.array([grams[cut[p] : cut[p + 1]].tobytes() for p in full], pa.binary()),
-            "counts": pa.array([counts[cut[p] : cut[p + 1]].tobytes() for p in full], pa.binary()),
+            "grams": pa.array([_packed(s) for s in steps], pa.binary()),
+            "counts": pa.array([_packed(counts[cut[p] : cut[p + 1]]) for p in full], pa.binary()),
         })
 
     return run
@@ -84,12 +94,12 @@ def _ask(order: int, parts: int):
 
 def _count(table: pa.Table) -> pa.Table:
     """Total counts of one partition's n-grams, for each group in the order it asked."""
-    asked = [np.frombuffer(b.as_buffer(), np.uint64) for b in table["grams"]]
+    asked = [np.cumsum(_unpacked(b, np.uint64)) for b in table["grams"]]
     _, at = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(b.as_buffer(), np.int64) for b in table["counts"]])
+    counts = np.concatenate([_unpacked(b, np.int64) for b in table["counts"]])
     totals = np.bincount(at, counts).astype(np.int64)[at]
     ends = np.cumsum([len(a) for a in asked])[:-1]
-    return pa.table({"group": table["group"], "part": table["part"], "totals": pa.array([t.tobytes() for t in np.split(totals, ends)], pa.binary())})
+    return pa.table({"group": table["group"], "part": table["part"], "totals": pa.array([_packed(t) for t in np.split(totals, ends)], pa.binary())})
 
 
 def _scores(words: Words, grams: np.ndarray, totals: np.ndarray, order: int) -> np.ndarray:
@@ -116,7 +126,7 @@ def _score(order: int):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _texts(docs)
         grams, _ = _distinct(texts, order)
-        totals = np.concatenate([np.frombuffer(b.as_buffer(), np.int64) for b in answers.sort_by("part")["totals"]])
+        totals = np.concatenate([_unpacked(b, np.int64) for b in answers.sort_by("part")["totals"]])
         n, sums = [], []
         for words in hash_words(texts, SPACED):
             n.append(np.diff(words.offsets))

@@ -163,20 +163,24 @@ def test_nearest_vectors_match_all_products(spark):
 
 def test_backoff_scores_match_counts_of_other_texts(docs, texts):
     tokens = {i: words(t) for i, t in texts.items()}
-    one, two = Counter(), Counter()
+    one, two, three = Counter(), Counter(), Counter()
     for w in tokens.values():
         one.update(w)
         two.update(zip(w, w[1:]))
+        three.update(zip(w, w[1:], w[2:]))
     total = sum(one.values())
     for r in language_model.score_documents(docs).collect():
         w = tokens[r.doc_id]
-        own, pairs, expected = Counter(w), Counter(zip(w, w[1:])), 0.0
+        own, pairs, triples, expected = Counter(w), Counter(zip(w, w[1:])), Counter(zip(w, w[1:], w[2:])), 0.0
         for j, x in enumerate(w):
             left = one[x] - own[x]
             s = left / (total - len(w)) if left else 0.4 / (total - len(w))
             if j:
                 seen = two[w[j - 1], x] - pairs[w[j - 1], x]
                 s = seen / (one[w[j - 1]] - own[w[j - 1]]) if seen else 0.4 * s
+            if j > 1:
+                seen = three[w[j - 2], w[j - 1], x] - triples[w[j - 2], w[j - 1], x]
+                s = seen / (two[w[j - 2], w[j - 1]] - pairs[w[j - 2], w[j - 1]]) if seen else 0.4 * s
             expected += math.log10(s)
         assert r.n_words == len(w) and r.log10_score == pytest.approx(expected, abs=1e-6)
         assert (r.perplexity is None) == (not w)
