@@ -194,6 +194,16 @@ def test_repeated_passages_are_found_with_their_ends(spark, texts):
     assert {(r.doc_id, r.start_word, r.n_words, r.source_id, r.source_start) for r in got} == {(2, 0, 70, 1, 120), (3, 1, 70, 1, 120)}
 
 
+def test_passages_whose_pieces_stand_in_earlier_texts_are_found(spark, texts):
+    passage = texts[12].split()[:60]
+    first, second, whole = (" ".join(p) for p in (passage[:35], passage[25:], passage))
+    rows = [(1, texts[13] + " " + first), (2, second + " " + texts[14]), (3, texts[15] + " " + whole), (4, whole + " " + texts[16] + " " + whole), (5, "again " * 5000), (6, "again " * 4000)]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.start_word, r.n_words, r.source_id, r.source_start) for r in got}
+    assert {f for f in found if f[0] < 5} == {(4, 0, 60, 3, 120), (4, 180, 60, 3, 120)}
+    assert (6, 0, 4000, 5, 0) in found
+
+
 def test_surrogates_keep_form_identity_and_all_other_text(spark):
     # Invented people, numbers and addresses.
     rows = [
