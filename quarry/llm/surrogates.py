@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.context import ensure_checkpoint_dir, read_table
 from quarry.functions.joins import bounded_broadcast
+from quarry.functions.rows import explode_rows
 
 #: Words before a person's name, by the gender they tell, in English, German, French, Spanish, Portuguese and Russian.
 TITLES = {
@@ -37,6 +38,10 @@ SYLLABLES = {
 }
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ANY_TITLE = "(?:" + "|".join(t.replace(".", r"\.") for v in TITLES.values() for t in v) + ")"
+#: Cues that also come before names of things, so a word after them may be an ordinary one.
+_LOOSE_CUE = "^(?:[Nn]ame is|nombre es|nome é|nom est|Name ist) "
+#: A capitalised word that is no title, without a possessive ending.
+_NAME = rf"(?!{_ANY_TITLE} )\p{{Lu}}(?:\p{{L}}|['-](?!s(?!\p{{L}}))(?=\p{{L}}))++"
 #: What each kind looks like, tried in this order where one may begin.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -45,7 +50,7 @@ KINDS = {
     "id": r"(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2})(?![0-9])",
     "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     "phone": r"(?:\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,5}\)?){2,4}|\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,5})-[0-9]{4}(?![0-9])|\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,5}\)?){2,4}(?![0-9])",
-    "name": _ANY_TITLE + r" \p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++)?",
+    "name": rf"{_ANY_TITLE} {_NAME}(?: {_NAME})?",
 }
 #: Country codes of telephone numbers: one digit, the assigned pairs, else three digits.
 COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
@@ -58,7 +63,42 @@ def _kind(m: Column) -> Column:
     c = F.lit(None).cast("string")
     for kind, pattern in reversed(KINDS.items()):
         c = F.when(m.rlike(f"^(?:{pattern})$"), F.lit(kind)).otherwise(c)
-    return F.coalesce(c, F.lit("phone"))
+    return F.coalesce(c, F.when(m.rlike(r"^\p{Lu}"), F.lit("name")).otherwise(F.lit("phone")))
+
+
+def _bare(m: Column) -> Column:
+    """A name without its title."""
+    return F.regexp_replace(m, f"^{_ANY_TITLE} ", "")
+
+
+def _untitled(text: Column, names: Column) -> Column:
+    """A pattern of the titled ``names`` of a text and their parts, longer ones first."""
+
+    def forms(m: Column) -> Column:
+        def meant(w: Column) -> Column:
+            ordinary = F.rlike(text, F.concat(F.lit(r"(?<!\S)"), F.lower(w), F.lit(r"(?!\S)")))
+            return w.contains(" ") | ~m.rlike(_LOOSE_CUE) | ~ordinary
+
+        return F.filter(F.concat(F.array(_bare(m)), F.split(_bare(m), " ")), meant)
+
+    return F.array_join(F.sort_array(F.array_distinct(F.flatten(F.transform(names, forms))), asc=False), "|")
+
+
+def _pattern(untitled: Column) -> Column:
+    """What to look for in a text, given the pattern of its names."""
+    names = F.concat(F.lit(PATTERN + r"|(?<![\p{L}0-9])(?=\p{Lu})(?:"), untitled, F.lit(r")(?![\p{L}0-9])"))
+    return F.when(untitled != "", names).otherwise(F.lit(PATTERN))
+
+
+def _full_name(m: Column, names: Column) -> Column:
+    """The first full name among ``names`` that ends, or else begins, with the one word of ``m``."""
+
+    def fits(n: Column) -> Column:
+        return (_gender(n) == "") | (_gender(m) == "") | (_gender(n) == _gender(m))
+
+    last = F.filter(names, lambda n: F.endswith(n, F.concat(F.lit(" "), _bare(m))) & _bare(n).contains(" ") & fits(n))
+    first = F.filter(names, lambda n: F.startswith(_bare(n), F.concat(_bare(m), F.lit(" "))) & fits(n))
+    return F.when(~_bare(m).contains(" "), _bare(F.coalesce(F.get(last, F.lit(0)), F.get(first, F.lit(0)))))
 
 
 def _value(kind: Column, m: Column) -> Column:
@@ -66,7 +106,7 @@ def _value(kind: Column, m: Column) -> Column:
     return (
         F.when(kind == "email", F.lower(m))
         .when(kind.isin("card", "phone", "id"), F.regexp_replace(m, "[^0-9]", ""))
-        .when(kind == "name", F.regexp_replace(m, f"^{_ANY_TITLE} ", ""))
+        .when(kind == "name", _bare(m))
         .otherwise(m)
     )
 
@@ -167,8 +207,13 @@ def _with_surrogate(values: DataFrame, key: str) -> DataFrame:
     return drawn.withColumn("surrogate", surrogate).drop("_stream", "_host")
 
 
-def _written(m: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the form of a mention: its separators or title."""
+def _written(m: Column, kind: Column, value: Column, surrogate: Column) -> Column:
+    """The surrogate in the form of a mention: its separators or title, and the part of the name it gives."""
+    part = (
+        F.when(value == _bare(m), surrogate)
+        .when(F.endswith(value, F.concat(F.lit(" "), _bare(m))), F.substring_index(surrogate, " ", -1))
+        .otherwise(F.substring_index(surrogate, " ", 1))
+    )
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"))
 
     def put(done: Column, c: Column) -> Column:
@@ -183,7 +228,7 @@ def _written(m: Column, kind: Column, surrogate: Column) -> Column:
 
     return (
         F.when(kind.isin("card", "phone", "id"), F.aggregate(F.split(m, ""), start, put, end))
-        .when(kind == "name", F.concat(F.regexp_extract(m, f"^{_ANY_TITLE} ", 0), surrogate))
+        .when(kind == "name", F.concat(F.regexp_extract(m, f"^{_ANY_TITLE} ", 0), part))
         .otherwise(surrogate)
     )
 
@@ -211,6 +256,7 @@ def session_key(spark) -> str:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every e-mail, secret, IP address, card, phone and id number and titled name in ``text`` replaced.
 
+    A name with a title is also replaced where the same text has it, or a part of it, without one.
     All columns are kept.  The same ``key`` gives the same surrogates again; without it they
     cannot be traced back.  Null and empty texts stay as they are, and so does all text
     outside the entities.  Repeated rows stay repeated.
@@ -218,13 +264,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.col("text").cast("string")
     row = F.md5(text)
-    found = F.posexplode(F.regexp_extract_all(text, F.lit(PATTERN), 0)).alias("at", "m")
-    mentions = docs.where(text.isNotNull()).select(row.alias("_row"), found).distinct()
-    mentions = mentions.withColumn("kind", _kind(F.col("m"))).withColumn("value", _value(F.col("kind"), F.col("m"))).checkpoint()
+    names, untitled = F.col("names"), F.col("untitled")
+    found = (
+        docs.where(text.isNotNull()).select(row.alias("_row"), text.alias("t"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)).alias("found"))
+        .withColumn("names", F.array_distinct(F.filter("found", lambda m: m.rlike(f"^{_ANY_TITLE} "))))
+        .withColumn("untitled", F.when(F.size("names") > 0, _untitled(F.col("t"), names)))
+        .withColumn("found", F.when(untitled != "", F.regexp_extract_all("t", _pattern(untitled), F.lit(0))).otherwise(F.col("found")))
+        .withColumn("found", F.transform("found", lambda m: F.struct(m.alias("m"), F.when(F.size(names) > 0, _full_name(m, names)).alias("whole"))))
+    )
+    mentions = explode_rows(found, ["_row", "untitled"], F.col("found"), "f", "at")
+    mentions = mentions.select("_row", "at", "f.*", F.when(F.col("at") == 0, untitled).alias("untitled")).distinct()
+    mentions = mentions.withColumn("kind", _kind(F.col("m"))).withColumn("value", F.coalesce("whole", _value(F.col("kind"), F.col("m")))).checkpoint()
     table = surrogate_table(mentions.select("kind", "value", _trait(F.col("kind"), F.col("m")).alias("trait")), key)
-    written = mentions.join(bounded_broadcast(table), ["kind", "value"]).withColumn("new", _written(F.col("m"), F.col("kind"), F.col("surrogate")))
-    by_row = written.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("at", "new")))["new"].alias("_new")).checkpoint()
-    gaps = F.split(text, PATTERN, -1)
+    written = mentions.join(bounded_broadcast(table), ["kind", "value"]).withColumn("new", _written(F.col("m"), F.col("kind"), F.col("value"), F.col("surrogate")))
+    by_row = written.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("at", "new")))["new"].alias("_new"), F.max("untitled").alias("_untitled")).checkpoint()
+    gaps = F.split(text, _pattern(F.col("_untitled")), -1)
     rebuilt = F.array_join(F.flatten(F.zip_with(gaps, "_new", lambda g, n: F.array(g, F.coalesce(n, F.lit(""))))), "")
     return (
         docs.withColumn("_row", row).join(bounded_broadcast(by_row), "_row", "left")

@@ -226,6 +226,22 @@ def test_surrogates_keep_form_identity_and_all_other_text(spark):
     assert got[4] is None and got[5] == "" and got[6].endswith(".example.com")
 
 
+def test_later_mentions_of_a_name_follow_its_surrogate(spark):
+    # Invented people.
+    rows = [
+        (1, "Dr. Anna Berg came. Anna Berg spoke, then Dr. Berg left; Berg's notes and Anna stay. Bergen too."),
+        (2, "Mrs. Eva Stone and Mr. Paul Stone met. Mr. Stone paid."),
+        (3, "The band's name is The Larks and the crowd came. The end."),
+        (4, "Anna Berg has no title here."),
+    ]
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    given, family = got[1].removeprefix("Dr. ").split(" came")[0].split()
+    assert (given, family) != ("Anna", "Berg")
+    assert got[1] == f"Dr. {given} {family} came. {given} {family} spoke, then Dr. {family} left; {family}'s notes and {given} stay. Bergen too."
+    assert got[2].split("Mr. ")[1].split()[1] == got[2].split("Mr. ")[2].split()[0]
+    assert got[3].endswith(" and the crowd came. The end.") and got[4] == rows[3][1]
+
+
 def test_long_secrets_are_replaced_whole(spark):
     # Invented secrets.
     found = ["sk-" + "a1B2" * 40, "0123456789abcdef" * 20, "ghp_" + "Zz09" * 500]
