@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Core categories.  A digit is ASCII 0-9.  A host name has 127 labels at most; the
-# bound also keeps the matcher, which nests per label, from overflowing its stack.
-EMAIL = r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.){1,127}[A-Za-z]{2,}"
+# Core categories.  A digit is ASCII 0-9.  A host name is read character by character, not
+# label by label: the matcher nests once per repeat of a group of varying length.
+EMAIL = r"[A-Za-z0-9._%+-]+@(?!\.)(?:(?!\.\.)[A-Za-z0-9.-])*\.[A-Za-z]{2,}"
 CPF = r"[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}|[0-9]{11}"
 RG = r"[0-9]{2}\.[0-9]{3}\.[0-9]{3}-[0-9Xx]"
 PHONE = r"(?:\+55 )?(?:[0-9]{2} |\([0-9]{2}\) )[0-9]{4,5}-[0-9]{4}"
@@ -42,7 +42,7 @@ _NAME_WORD = r"\p{Lu}[\p{L}'\-]+"
 # The capital and the space are tried first: looking behind for every cue is slow.
 NAME = (
     r"(?=\p{Lu})(?<= )(?<=(?:" + "|".join(c.replace(".", r"\.") for c in NAME_CUES) + r") )"
-    + _NAME_WORD + r"(?: (?:(?:da|de|do|das|dos) )?" + _NAME_WORD + r")*"
+    + _NAME_WORD + r"(?: (?:(?:da|de|do|das|dos) )?" + _NAME_WORD + r")*+"
 )
 ADDRESS = (
     r"(?:" + "|".join(w.replace(".", r"\.") for w in STREET_WORDS) + r")"

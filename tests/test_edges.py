@@ -99,3 +99,17 @@ def test_batch_inference_keeps_order_and_whole_errors(spark):
     got = {r.request_id: r for r in inference.batch_infer(rows, load).collect()}
     assert [got[i].output for i in "123"] == ["A", None, "C"]
     assert got["2"].error.code == "ValueError" and got["2"].error.message == "no " * 1000 and got["1"].error is None
+
+
+def test_long_repeats_do_not_exhaust_the_matcher(spark):
+    """Made-up lines with tens of thousands of quotes, name words and host labels."""
+    quoted = '2026-01-02,7,"' + '""' * 20_000 + 'a,b",c,1,2.50,d,e,f'
+    line = spark.createDataFrame([("f", 1, quoted), ("f", 2, '1,"a,b')], "file_name string, line_no long, line string")
+    first, second = sales_csv.parse_lines(line).orderBy("line_no").collect()
+    assert first.is_valid and first["product"] == '"' * 20_000 + "a,b"
+    assert not second.is_valid
+    name, host = "Cliente " + "Ana " * 30_000, "ana@" + "mail." * 20_000 + "com"
+    texts = spark.createDataFrame([(1, name), (2, f"to {host}. or b@c..de or d@e.fg..h")], "doc_id long, text string")
+    found = {r.doc_id: r.detected_entities for r in privacy.redact_pii(texts, full=True).collect()}
+    assert [x.value for x in found[1]] == [("Ana " * 30_000).strip()]
+    assert [x.value for x in found[2]] == [host, "d@e.fg"]
