@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.context import read_spread, read_table
 from quarry.functions.rows import explode_rows
-from quarry.operators import conversations, privacy, responses
+from quarry.operators import cleaning, conversations, privacy, responses
 
 
 def _texts(spark, base_dir):
@@ -25,6 +25,11 @@ def detect_pii_names_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     return spans.where(F.col("category").isin("NOME", "ENDERECO"))
 
 
+def clean_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The document collection without card numbers, IP addresses, secrets and personal data."""
+    return cleaning.clean_documents(read_spread(spark, base_dir, "documents", "doc_id"))
+
+
 def mask_pii(spark: SparkSession, base_dir: str) -> DataFrame:
     return privacy.mask_pii(_texts(spark, base_dir))
 
