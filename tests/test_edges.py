@@ -113,3 +113,21 @@ def test_long_repeats_do_not_exhaust_the_matcher(spark):
     found = {r.doc_id: r.detected_entities for r in privacy.redact_pii(texts, full=True).collect()}
     assert [x.value for x in found[1]] == [("Ana " * 30_000).strip()]
     assert [x.value for x in found[2]] == [host, "d@e.fg"]
+
+
+def test_lines_of_large_files_keep_their_numbers(spark, tmp_dir):
+    """Files are cut into pieces far smaller than themselves."""
+    texts = {"a.csv": "\n".join(f"line {i} é" for i in range(3000)), "sub/b.csv": "\n\nx\r\n" * 500, "sub/c.csv": "only"}
+    for name, value in texts.items():
+        os.makedirs(os.path.dirname(f"{tmp_dir}/{name}"), exist_ok=True)
+        with open(f"{tmp_dir}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(value)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = sales_csv.read_folder(spark, tmp_dir)
+        assert lines.rdd.getNumPartitions() > 10
+        got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, i + 1): line for name, value in texts.items() for i, line in enumerate(value.removesuffix("\n").split("\n"))}
