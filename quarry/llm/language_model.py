@@ -13,7 +13,6 @@ of its documents.  A frequent n-gram so travels once per group, not once per occ
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.context import read_table
-from quarry.llm.wordhash import SPACED, Words, hash_words, mix, runs
+from quarry.llm.wordhash import SPACED, Words, hash_words, runs
 
 #: Words in an n-gram, at most.
 ORDER = 3
@@ -30,29 +29,36 @@ BACKOFF = 0.4
 GROUP = 16 << 20
 #: Stands for the n-gram of no words, whose count is the number of words.
 _EMPTY = np.uint64(0)
+#: The 56 bits of a hash that tell n-grams apart: of 2^45 distinct ones (some 100 TB of
+#: text), one in 2,000 shares its hash with another.
+_KEPT = np.uint64(0xFFFFFFFFFFFFFF00)
 
 
-def _distinct(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams of the texts, sorted, with their counts."""
-    grams, counts, n = [np.array([_EMPTY])], [np.zeros(1, np.int64)], 0
-    held: list[np.ndarray] = []
+def _grams(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
+    found, offsets = runs(words, k)
+    return found & _KEPT, offsets
 
-    def fold() -> None:
-        g, c = np.unique(np.concatenate(held), return_counts=True)
-        grams.append(g)
-        counts.append(c)
-        held.clear()
 
+def _distinct(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of the texts, sorted, with their counts."""
+    held, n = [np.array([_EMPTY])], 0
     for words in hash_words(texts, SPACED):
         n += len(words.hashes)
-        held += [runs(words, k)[0] for k in range(1, order + 1)]
-        if sum(map(len, held)) > 1 << 21:
-            fold()
-    if held:
-        fold()
-    counts[0][0] = n
-    found, at = np.unique(np.concatenate(grams), return_inverse=True)
-    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+        held += [_grams(words, k)[0] for k in range(1, order + 1)]
+    found = np.concatenate(held)
+    held.clear()
+    found.sort()
+    first = _firsts(found)
+    counts = np.diff(first, append=len(found)).astype(np.uint32)
+    counts[0] += n - 1
+    return found[first], counts
+
+
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return np.flatnonzero(new)
 
 
 def _texts(table: pa.Table) -> pa.Array:
@@ -66,12 +72,13 @@ def _slices(grams: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers byte by byte, all lowest bytes first: the zeros of small numbers compress away."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers byte by byte, all lowest bytes first: the zeros of small numbers compress away."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
 def _unpacked(data: pa.BinaryScalar, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(kind).ravel()
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _ask(order: int, parts: int):
@@ -81,11 +88,10 @@ def _ask(order: int, parts: int):
         grams, counts = _distinct(_texts(table), order)
         cut = _slices(grams, parts)
         full = np.flatnonzero(np.diff(cut))
-        steps = [np.diff(grams[cut[p] : cut[p + 1]], prepend=_EMPTY) for p in full]
         return pa.table({
             "part": pa.array(full, pa.int32()),
             "group": pa.array(np.full(len(full), table["group"][0].as_py()), pa.int32()),
-            "grams": pa.array([_packed(s) for s in steps], pa.binary()),
+            "grams": pa.array([_packed(np.diff(grams[cut[p] : cut[p + 1]], prepend=_EMPTY)) for p in full], pa.binary()),
             "counts": pa.array([_packed(counts[cut[p] : cut[p + 1]]) for p in full], pa.binary()),
         })
 
@@ -95,10 +101,16 @@ def _ask(order: int, parts: int):
 def _count(table: pa.Table) -> pa.Table:
     """Total counts of one partition's n-grams, for each group in the order it asked."""
     asked = [np.cumsum(_unpacked(b, np.uint64)) for b in table["grams"]]
-    _, at = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([_unpacked(b, np.int64) for b in table["counts"]])
-    totals = np.bincount(at, counts).astype(np.int64)[at]
     ends = np.cumsum([len(a) for a in asked])[:-1]
+    grams = np.concatenate(asked)
+    asked.clear()
+    order = np.argsort(grams, kind="stable")  # merges the sorted slices
+    first = _firsts(grams[order])
+    del grams
+    counts = np.concatenate([_unpacked(b, np.uint32) for b in table["counts"]])[order]
+    sums = np.add.reduceat(counts, first, dtype=np.int64)
+    totals = np.empty(len(order), np.int64)
+    totals[order] = np.repeat(sums, np.diff(first, append=len(order)))
     return pa.table({"group": table["group"], "part": table["part"], "totals": pa.array([_packed(t) for t in np.split(totals, ends)], pa.binary())})
 
 
@@ -110,10 +122,16 @@ def _scores(words: Words, grams: np.ndarray, totals: np.ndarray, order: int) ->
     context = np.maximum(totals[0] - n, 1)[owner]
     score = np.log10(BACKOFF / context)  # of a word that no other document has
     for k in range(1, order + 1):
-        found, off = runs(words, k)
-        in_text = found ^ mix(np.repeat(np.arange(len(n), dtype=np.uint64), np.diff(off)))
-        _, at, own = np.unique(in_text, return_inverse=True, return_counts=True)
-        elsewhere = totals[np.searchsorted(grams, found)] - own[at]
+        found, off = _grams(words, k)
+        text = np.repeat(np.arange(len(n)), np.diff(off))
+        by_gram = np.argsort(found, kind="stable")  # and by text within an n-gram
+        found, text = found[by_gram], text[by_gram]
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
+        first = np.flatnonzero(new)
+        own = np.diff(first, append=len(found))
+        elsewhere = np.empty(len(found), np.int64)
+        elsewhere[by_gram] = np.repeat(totals[np.searchsorted(grams, found[first])] - own, own)
         last = np.flatnonzero(place >= k - 1)  # the word that each run ends with
         before = context[last - 1] if k > 1 else context
         score[last] = np.where(elsewhere > 0, np.log10(np.maximum(elsewhere, 1) / before), score[last] + (k > 1) * math.log10(BACKOFF))
