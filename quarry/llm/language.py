@@ -22,6 +22,9 @@ from quarry.context import read_table
 #: N-grams in a profile.
 LENGTH = 400
 UNKNOWN = "und"
+#: Share of a text's n-grams that a language's profile holds, at least, for the text to be in it.
+#: Real text reaches 0.6; text in another script stays near 0.
+LEAST_KNOWN = 0.3
 _PIECE = 1 << 18
 
 
@@ -89,7 +92,8 @@ def learn_profiles(examples: DataFrame, lang_column: str = "lang", text_column:
     return profiles
 
 
-def _identify(profiles: dict[str, list[int]]):
+def _judge(profiles: dict[str, list[int]], least_known: float = 0.0):
+    """Language and score of one text's n-grams."""
     langs = sorted(profiles)
     known = np.unique(np.concatenate([np.empty(0, np.int64), *[np.array(profiles[x]) for x in langs]]))
     ranks = np.full((len(langs), len(known) + 1), -1)
@@ -103,12 +107,22 @@ def _identify(profiles: dict[str, list[int]]):
         top = found[np.argsort(-counts, kind="stable")[:LENGTH]]
         at = np.minimum(np.searchsorted(known, top), len(known) - 1)
         place = np.where(known[at] == top, ranks[:, at], -1)
+        if least_known:
+            weight = np.sort(counts)[::-1][:LENGTH]
+            if ((place >= 0) @ weight).max() < least_known * weight.sum():
+                return UNKNOWN, 0.0
         apart = np.where(place < 0, LENGTH, np.abs(place - np.arange(len(top)))).sum(axis=1)
         best = int(np.argmin(apart))
         rest = np.delete(apart, best)
         second = int(rest.min()) if len(rest) else LENGTH * len(top)
         return langs[best], second / max(1, second + int(apart[best])) if second else 0.5
 
+    return one
+
+
+def _identify(profiles: dict[str, list[int]]):
+    one = _judge(profiles)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [one(g) for g in _grams(batch.column(1))]
@@ -133,17 +147,30 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataF
     return rows.mapInArrow(_identify(profiles), "doc_id long, lang_pred string, score double")
 
 
+def _told(profiles: dict[str, list[int]], text_at: int):
+    """The rows whose text is in one of the profiles' languages."""
+    one = _judge(profiles, LEAST_KNOWN)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text_at).cast(pa.string())
+            yield batch.filter(pa.array([one(g)[0] != UNKNOWN for g in _grams(texts)], pa.bool_()))
+
+    return run
+
+
 def with_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in which no language can be told.
+    """``docs`` without those that are in none of the languages that its rows name.
 
-    Profiles are learned from the rows of ``docs`` that name their language.  Where none
-    does, every text with a letter stays.
+    Profiles are learned from the rows that name their language.  A text goes if it is
+    null, has no letter, or shares less than ``LEAST_KNOWN`` of its n-grams with every
+    profile, as text in a foreign script does.  Where a named language has too little text
+    to fill a profile, or no row names one, every text with a letter stays.
     """
     profiles = learn_profiles(docs)
-    if not profiles:
+    if not profiles or min(map(len, profiles.values())) < LENGTH:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    lost = identify_languages(docs, profiles).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return docs.join(lost, "doc_id", "left_anti").select(docs.columns)
+    return docs.mapInArrow(_told(profiles, docs.columns.index("text")), docs.schema)
 
 
 def fold(folds: int) -> Column:

@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.context import ensure_checkpoint_dir, read_table
@@ -255,9 +256,20 @@ def _rest(near: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that repeat one with a smaller ``doc_id``, nearly or exactly."""
-    dropped = near_duplicates(docs, shingle_words, percent).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near or exact copies: that with the smallest ``doc_id``.
+
+    Rows alike in id and text, nulls included, count once.  A row without an id yields to
+    its copies that have one.  Different texts that share an id stay or go together.
+    """
+    key, nth = (next(n for n in (name + "_" * i for i in count()) if n not in map(str.lower, docs.columns)) for name in ("key", "nth"))
+    by_text = F.lit(1 << 62) + F.xxhash64(F.col("text").cast("string")).bitwiseAND(F.lit((1 << 62) - 1))
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), by_text))
+    groups = near_duplicates(keyed, shingle_words, percent, id_column=key).groupBy(F.col("doc_id").alias(key))
+    marked = groups.agg(F.bool_and("kept").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1").checkpoint()
+    once = keyed.join(marked, key, "left_anti")
+    again = keyed.join(marked.where("stays"), key, "left_semi")
+    first = again.withColumn(nth, F.row_number().over(Window.partitionBy(key, "text").orderBy(key))).where(F.col(nth) == 1)
+    return once.select(docs.columns).union(first.select(docs.columns))
 
 
 def document_groups(spark, base_dir: str) -> DataFrame:
