@@ -204,6 +204,35 @@ def test_passages_whose_pieces_stand_in_earlier_texts_are_found(spark, texts):
     assert (6, 0, 4000, 5, 0) in found
 
 
+def test_every_long_run_of_an_earlier_text_is_reported(spark):
+    """Documents made of overlapping pieces of a few passages, against all pairs of 50-word runs."""
+    rng = random.Random(11)
+    prose = lambda n: [f"v{rng.randrange(5000)}" for _ in range(n)]
+    pool = [prose(90) for _ in range(6)]
+    texts = []
+    for _ in range(90):
+        parts = []
+        for _ in range(3):
+            start = rng.randrange(50)
+            parts += [*prose(rng.randrange(15)), *rng.choice(pool)[start : start + rng.randrange(20, 70)]]
+        texts.append(parts)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[7], (7, "~ another text of this id")], "doc_id long, text string")
+    reported = {i: set() for i in range(len(texts))}
+    for r in repeated_passages.repeated_passages(docs).collect():
+        assert r.source_id < r.doc_id and r.alike >= 0.8
+        reported[r.doc_id].update(range(r.start_word, r.start_word + r.n_words))
+    seen, n = set(), 0
+    for i, t in enumerate(texts):
+        own = [tuple(t[j : j + 50]) for j in range(len(t) - 49)]
+        for j, run in enumerate(own):
+            if run in seen:
+                n += 1
+                assert reported[i].issuperset(range(j, j + 50)), (i, j)
+        seen.update(own)
+    assert n > 100
+
+
 def test_surrogates_keep_form_identity_and_all_other_text(spark):
     # Invented people, numbers and addresses.
     rows = [
