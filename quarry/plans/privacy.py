@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import read_spread, read_table
+from quarry.context import new_work_dir, read_spread, read_table
 from quarry.functions.rows import explode_rows
-from quarry.operators import cleaning, conversations, privacy, responses
+from quarry.operators import cleaning, conversations, privacy, pseudonyms, responses
 
 
 def _texts(spark, base_dir):
@@ -67,6 +67,12 @@ def conversation_pii_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return spans.select("conv_id", "turn", "role", "category", "value", "offset", "length")
 
 
+def pseudonymize_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chats with numbered placeholders for personal data; the key table goes to a work folder."""
+    turns = conversations.distinct_turns(read_table(spark, base_dir, "chat_turns"))
+    return pseudonyms.pseudonymize_chats(turns, f"{new_work_dir(spark, 'chat-keys')}/keys")
+
+
 def redact_response_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Redact the answer text of every logged response."""
     logs = read_spread(spark, base_dir, "responses", "response_id").select("response_id", "agent_name", "payload")
