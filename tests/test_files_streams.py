@@ -43,6 +43,19 @@ def test_text_folder(spark, tmp_dir):
     assert again == ids
 
 
+def test_folders_are_listed_by_tasks(spark, tmp_dir, monkeypatch):
+    """The driver asks for no file one by one, which takes milliseconds each."""
+    monkeypatch.setattr(files, "_listed_by_spark", None)
+    for i in range(3000):
+        _put(tmp_dir, f"a b/{i % 3}/{i}.txt", b"" if i % 2 else b"x")
+    _put(tmp_dir, "a b/_é.txt", b"y")
+    asked = []
+    monkeypatch.setattr(files, "_fs", lambda *a, real=files._fs: asked.append(a) or real(*a))
+    got = files.read_text_folder(spark, tmp_dir).groupBy("text").count().collect()
+    assert {r.text: r["count"] for r in got} == {"": 1500, "x": 1500, "y": 1}
+    assert len(asked) == 2  # is the root there?
+
+
 @pytest.mark.parametrize("fmt", ["json", "parquet"])
 def test_export_round_trip(spark, tmp_dir, fmt):
     schema = ("doc_id bigint, status string, n_total int, redacted_text string, "
