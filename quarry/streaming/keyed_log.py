@@ -24,6 +24,8 @@ def bucket_of(col, n: int = N_BUCKETS):
 
 def write_epoch(df: DataFrame, path: str, epoch: int, bucketed: bool = False) -> None:
     parts = ["bucket", "epoch"] if bucketed else ["epoch"]
+    if bucketed:  # few files a bucket; otherwise each task would write one to every bucket
+        df = df.hint("rebalance", "bucket")
     (df.withColumn("epoch", F.lit(epoch).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators import conversations, privacy
 from quarry.sources import files
 from quarry.streaming import jobs
+from quarry.streaming import keyed_log as KL
 
 
 def _put(root, rel, data: bytes):
@@ -90,6 +91,12 @@ def _turn_rows():
     return rows
 
 
+def test_a_batch_writes_one_file_to_each_bucket(spark, tmp_dir):
+    rows = spark.range(4000).repartition(8).withColumn("bucket", KL.bucket_of(F.col("id"), 4))
+    KL.write_epoch(rows, f"{tmp_dir}/log", 0, bucketed=True)
+    assert [len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(f"{tmp_dir}/log") if any(f.endswith(".parquet") for f in fs)] == [1] * 4
+
+
 def test_stream_history_equals_batch(spark, tmp_dir):
     schema = "conv_id long, turn long, role string, text string, received_at timestamp"
     rows = _turn_rows()
