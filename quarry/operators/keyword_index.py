@@ -6,16 +6,16 @@ texts count up, terms of the texts that they replace or delete count down.  Unch
 documents are never touched.  A segment counts from the moment its last table stands, so a
 batch that was cut off is simply applied again.
 
-Postings of a term lie in blocks, each holding the chunks of one group of documents and the
-most that any of them can add to a score.  A search uses these bounds in three steps:
+Postings of a term lie in blocks, each holding the chunks of one group of documents.  What a
+term can add to a score at most is known from its statistics.  A search takes two steps:
 
-1. It scores a few chunks that hold a query's rarest terms.  The k-th best of them is a
-   score that every hit must reach.
-2. Terms that together cannot reach that score find no hits on their own, so only the other
-   terms' postings are read, without the blocks that fall short.
-3. The remaining terms are looked up in turns, only for the chunks that can still reach it.
+1. It scores chunks by each query's rarest terms alone.  The k-th best of them is a score that
+   every hit must reach.
+2. Terms that together cannot reach that score find no hits on their own.  So only groups of
+   documents that hold one of the other terms are read and scored.
 
-The ranks are those of a search that reads every posting.
+The ranks are those of a search that reads every posting.  Both steps score shards of documents
+for all queries at once, so no row is made for a query and a chunk that is not among its best.
 """
 
 from __future__ import annotations
@@ -30,18 +30,16 @@ from pyspark.sql import functions as F
 from quarry.context import new_work_dir
 from quarry.functions.joins import bounded_broadcast
 from quarry.functions.rows import explode_rows
-from quarry.operators.search import B, K1, chunk_documents, chunk_terms, query_terms
+from quarry.operators.search import B, BLOCK_TERMS, K1, best_by_shard, chunk_documents, chunk_terms, query_terms
 from quarry.streaming.keyed_log import exists
 
 #: Chunks whose postings share a block, on average.
 BLOCK_CHUNKS = 64
-#: Scores are ranked after rounding to this many decimals.
-DECIMALS = 6
-_SLACK = 2 * 10.0**-DECIMALS
+#: How far rounded scores may be off.
+_SLACK = 2e-6
 #: Terms that are passed to the file reader as a filter, at most.
 _PUSHED = 1000
 _BLOCK = ["segment", "block"]
-_CHUNK = [*_BLOCK, "doc_id", "chunk_no"]
 
 
 # ---- segments -----------------------------------------------------------
@@ -177,10 +175,10 @@ def _part(tf: Column, dl: Column, mean: float) -> Column:
 
 
 def _postings(blocks: DataFrame, gone: DataFrame | None, mean: float) -> DataFrame:
-    """Scores of single terms in chunks, from blocks joined with a query's terms."""
-    rows = explode_rows(blocks, ["query_id", "idf", *_BLOCK], F.col("postings"), "p").select(
-        "query_id", *_BLOCK, "p.doc_id", "p.chunk_no", (F.col("idf") * _part(F.col("p.tf"), F.col("p.dl"), mean)).alias("part"))
-    return rows if gone is None else rows.join(gone, ["segment", "doc_id"], "left_anti")
+    """What each term of the given blocks adds to its chunks' scores, but for its rarity."""
+    rows = explode_rows(blocks, ["segment", "term"], F.col("postings"), "p").select(
+        "segment", "term", "p.doc_id", "p.chunk_no", _part(F.col("p.tf"), F.col("p.dl"), mean).alias("part"))
+    return (rows if gone is None else rows.join(gone, ["segment", "doc_id"], "left_anti")).drop("segment")
 
 
 def rank_chunks(spark: SparkSession, path: str, queries: DataFrame, k: int = 10, id_col: str = "item_id", measure: bool = False) -> Ranking:
@@ -214,52 +212,26 @@ def rank_chunks(spark: SparkSession, path: str, queries: DataFrame, k: int = 10,
     by_most = Window.partitionBy("query_id").orderBy("most", "term")
     rarest = Window.partitionBy("query_id").orderBy("df", "term").rowsBetween(Window.unboundedPreceding, -1)
     weights = stage(weights.select(
-        "query_id", "term", "idf", "most", "df", F.sum("most").over(by_most).alias("up_to"), F.sum("most").over(Window.partitionBy("query_id")).alias("all"),
-        (F.coalesce(F.sum("df").over(rarest), F.lit(0)) < k).alias("rare")), "weights")
+        "query_id", "term", "idf", "df", F.sum("most").over(by_most).alias("up_to"), (F.coalesce(F.sum("df").over(rarest), F.lit(0)) < k).alias("rare")), "weights")
+    n_blocks = 1 + weights.count() // BLOCK_TERMS
 
     def of_terms(terms: DataFrame) -> DataFrame:
         """The blocks of some terms; few terms are looked up in the files' statistics."""
-        few = [r.term for r in terms.select("term").distinct().limit(_PUSHED + 1).collect()]
+        terms = terms.select("term").distinct()
+        few = [r.term for r in terms.limit(_PUSHED + 1).collect()]
         blocks = _read(spark, path, "blocks", used)
-        return blocks.where(F.col("term").isin(few)) if len(few) <= _PUSHED else blocks
+        return blocks.where(F.col("term").isin(few)) if len(few) <= _PUSHED else blocks.join(bounded_broadcast(terms), "term", "left_semi")
 
-    def looked_up(chunks: DataFrame, terms: DataFrame) -> DataFrame:
-        """What ``terms`` add to the scores of given chunks, from those chunks' blocks alone."""
-        wanted = bounded_broadcast(chunks.select("query_id", *_BLOCK).distinct().join(terms, "query_id"))
-        parts = _postings(counted(of_terms(terms).join(wanted, ["term", *_BLOCK])), None, mean)
-        return parts.join(bounded_broadcast(chunks.select("query_id", *_CHUNK)), ["query_id", *_CHUNK], "left_semi")
-
-    def best(scores: DataFrame, score: str) -> DataFrame:
-        order = Window.partitionBy("query_id").orderBy(F.desc(score), "doc_id", "chunk_no")
+    def best(blocks: DataFrame, terms: DataFrame) -> DataFrame:
+        """The ``k`` best chunks for each query by the given terms, in the given blocks."""
+        scores = best_by_shard(_postings(counted(blocks), gone, mean), terms.select("query_id", "term", "idf"), n, n_blocks, k, ["doc_id", "chunk_no"])
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id", "chunk_no")
         return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    terms = weights.select("query_id", "term", "idf")
-    rare = weights.where("rare").select("query_id", "term", "idf")
-    rare = of_terms(rare).join(bounded_broadcast(rare), "term")
-    first = best(_postings(counted(rare), gone, mean).groupBy("query_id", *_CHUNK).agg(F.sum("part").alias("score")), "score")
-    first = stage(first.drop("rank", "score"), "first")
-    full = looked_up(first, terms).groupBy("query_id", *_CHUNK).agg(F.sum("part").alias("score"))
-    least = stage(full.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(0.0).alias("least")), "least")
-
-    # Terms below ``least`` together are left for later rounds, each of twice as many terms.
-    least_score = F.col("least") - _SLACK
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("up_to")))
-    turn = F.when(F.col("up_to") >= least_score, 0).otherwise(F.floor(F.log2(place - F.col("leading") + 1)))
-    leading = F.count(F.when(F.col("up_to") >= least_score, 1)).over(Window.partitionBy("query_id"))
-    judged = stage(weights.join(bounded_broadcast(least), "query_id").withColumn("leading", leading).withColumn("turn", turn.cast("int")), "judged")
-
-    def able(scores: DataFrame, turn: int) -> DataFrame:
-        """Chunks that can still reach the score that every hit must reach."""
-        rest = F.coalesce(F.sum(F.when(F.col("turn") > turn, F.col("most"))), F.lit(0.0))
-        left = judged.groupBy("query_id").agg((F.first(least_score) - rest).alias("enough"))
-        summed = scores.groupBy("query_id", *_CHUNK).agg(F.sum("part").alias("part"))
-        return stage(summed.join(bounded_broadcast(left), "query_id").where("part >= enough").drop("enough"), f"able{turn}")
-
-    reach = F.col("all") - F.col("most") + F.col("idf") * _part(F.col("max_tf"), F.col("min_dl"), mean)
-    now = judged.where("turn = 0").drop("df")
-    found = able(_postings(counted(of_terms(now).join(bounded_broadcast(now), "term").where(reach >= least_score)), gone, mean), 0)
-    for turn in range(1, 1 + (judged.agg(F.max("turn")).first()[0] or 0)):
-        found = able(found.unionByName(looked_up(found, judged.where(F.col("turn") == turn).select("query_id", "term", "idf"))), turn)
-    total = found.withColumn("score", F.round("part", DECIMALS))
-    hits = stage(best(total, "score").select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "chunk_no", "score"), "hits")
+    rare = weights.where("rare")
+    least = best(of_terms(rare), rare).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(0.0).alias("least"))
+    leading = stage(weights.join(least, "query_id", "left").where(F.col("up_to") >= F.coalesce("least", F.lit(0.0)) - _SLACK).select("term").distinct(), "leading")
+    groups = stage(of_terms(leading).select(*_BLOCK).distinct(), "groups")
+    hits = best(of_terms(weights).join(bounded_broadcast(groups), _BLOCK, "left_semi"), weights)
+    hits = stage(hits.select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "chunk_no", "score"), "hits")
     return Ranking(hits, sum(read) if measure else None, weights.agg(F.sum("df")).first()[0] or 0)

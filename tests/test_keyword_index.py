@@ -1,6 +1,7 @@
 """The stored keyword index against a direct computation, through changes and merges."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,13 @@ def test_common_words_alone_read_fewer_postings(spark, tmp_dir, prose):
     found = KI.rank_chunks(spark, path, spark.createDataFrame([(1, "rare common words")], "item_id long, text string"), 10, measure=True)
     assert [r.doc_id for r in found.hits.orderBy("rank").collect()] == [i for i in texts if i % 400 == 3]
     assert found.read < found.postings / 2
+
+
+def test_a_search_stores_no_row_for_each_query_and_chunk(spark, tmp_dir, monkeypatch):
+    path, folder = f"{tmp_dir}/index", f"{tmp_dir}/search"
+    monkeypatch.setattr(KI, "new_work_dir", lambda *_: folder)
+    KI.apply_changes(spark, path, spark.createDataFrame([(i, f"both words x{i % 7}", 1, False) for i in range(1000)], CHANGE))
+    asked = spark.createDataFrame([(i, f"both words x{i % 5}") for i in range(50)], "item_id long, text string")
+    hits = KI.rank_chunks(spark, path, asked, 3).hits.where("query_id = 8").orderBy("rank").collect()
+    assert [r.doc_id for r in hits] == [3, 10, 17]
+    assert all(spark.read.parquet(str(table)).count() < 1000 for table in Path(folder).iterdir())
