@@ -3,8 +3,8 @@
 Vectors are scaled to length 1, so their product is the cosine.  A cell holds the vectors
 next to one centre.  What is left of a vector there is cut into parts of ``PART`` numbers,
 and each part is replaced by the number of the most similar of ``CODES`` patterns.  A
-question adds up its products with the centre and with the patterns, one lookup a part,
-reads only the cells next to it, and compares the best candidates exactly.
+question reads only the cells next to it, adds up its products with the patterns there, one
+lookup a part, and compares each cell's best candidates exactly.
 
 Centres and patterns are learned once, from a bounded sample, when the index is built.
 """
@@ -13,19 +13,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.joins import bounded_broadcast
-from quarry.functions.rows import explode_rows
+from quarry.operators.vectors import CANDIDATES_PER_TASK, highest, matrix
 
 PART, CODES = 4, 16
 #: Vectors that centres and patterns are learned from, at most.
 SAMPLE = 20_000
+#: Questions that a task compares with the vectors of one cell, on average.
+QUESTIONS_PER_TASK = 20_000
 #: Holds the vectors of another length than most; they are compared exactly.
 OTHER = -1
 
@@ -62,7 +63,9 @@ def _unit_vectors(items: DataFrame, id_col: str) -> DataFrame:
     rows = items.select(F.col(id_col).alias("id"), v.alias("v")).where(F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     rows = rows.select("id", "v", length.alias("length")).where("length > 0 and length < double('infinity')")
-    return rows.select("id", F.transform("v", lambda x: x / F.col("length")).alias("v"))
+    # As an array's only value the length is worked out once, not for each number.
+    scaled = F.transform(F.array("length"), lambda n: F.transform("v", lambda x: x / n))
+    return rows.select("id", F.get(scaled, F.lit(0)).alias("v"))
 
 
 def build(items: DataFrame, path: str, id_col: str = "vec_id", n_cells: int | None = None, sample: int = SAMPLE, seed: int = 7) -> None:
@@ -75,7 +78,10 @@ def build(items: DataFrame, path: str, id_col: str = "vec_id", n_cells: int | No
     vectors = _unit_vectors(items, id_col)
     sizes = vectors.groupBy(F.size("v").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
     dim, count = sizes or (0, 0)
-    taught = vectors.where(F.size("v") == dim).select("v", F.xxhash64("id", F.lit(seed)).alias("h")).orderBy("h").limit(sample)
+    taught = vectors.where(F.size("v") == dim).select("v", F.xxhash64("id", F.lit(seed)).alias("h"))
+    if count > 2 * sample:  # no more than about twice the sample is sorted
+        taught = taught.where(F.col("h") < int(2**64 * 2 * sample / count) - 2**63)
+    taught = taught.orderBy("h").limit(sample)
     centres, patterns = np.empty((0, 0)), []
     if count:
         points = np.array([r.v for r in taught.collect()])  # ``sample`` rows
@@ -106,7 +112,7 @@ def search(spark: SparkSession, path: str, queries: DataFrame, k: int = 10, prob
     """``query_id``, ``rank``, ``id`` and ``score``: the nearest vectors found, by exact cosine.
 
     Each question reads its ``probes`` nearest cells and compares the best ``candidates``
-    there exactly.  By default it reads an eighth of the cells, or as many as hold 40 vectors
+    of each exactly.  By default it reads an eighth of the cells, or as many as hold 40 vectors
     for each hit, and compares that many.  Equal
     scores are ordered by ``id``.  Questions without a usable vector have no hits.
     """
@@ -122,27 +128,47 @@ def search(spark: SparkSession, path: str, queries: DataFrame, k: int = 10, prob
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            v = _matrix(batch.column(1), dim)
-            near = v @ centres.T
-            cells = np.argsort(-near, axis=1, kind="stable")[:, :probes]
-            parts = _parts(v)
+            near = np.argsort(-(_matrix(batch.column(1), dim) @ centres.T), axis=1, kind="stable")[:, :probes]
+            for i in range(0, len(near), 100):
+                cells = near[i : i + 100]
+                rows = pa.array(np.repeat(np.arange(i, i + len(cells)), cells.shape[1]))
+                yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(cells.ravel(), pa.int32())], ["query_id", "q", "cell"])
+
+    def compare(held: pa.Table, asked: pa.Table) -> pa.Table:
+        """The best of a cell's vectors for each question that reads the cell."""
+        rows, hits, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+        if len(held) and len(asked):
+            held = held.sort_by("id")
+            v, q = matrix(held["v"], len(held)), matrix(asked["q"], len(asked))
+            codes = matrix(held["codes"], len(held)) + np.arange(len(patterns)) * CODES
+            parts = _parts(q)
             products = np.concatenate([np.pad(parts[:, j] @ p.T, ((0, 0), (0, CODES - len(p)))) for j, p in enumerate(patterns)], axis=1)
-            rows = np.repeat(np.arange(len(v)), cells.shape[1])
-            yield pa.record_batch({
-                "query_id": batch.column(0).take(pa.array(rows)), "q": batch.column(1).take(pa.array(rows)), "cell": pa.array(cells.ravel(), pa.int32()),
-                "base": pa.array(np.take_along_axis(near, cells, 1).ravel()), "products": pa.array(list(products[rows]), pa.list_(pa.float64())),
-            })
+            for i, product in enumerate(products):
+                # The product with the centre is the same for the whole cell.
+                near = highest(product[codes].sum(axis=1), candidates)
+                score = np.cumsum(q[i] * v[near], axis=1)[:, -1]
+                best = np.lexsort((near, -score))[:k]
+                rows.append(np.full(len(best), i))
+                hits.append(near[best])
+                scores.append(score[best])
+        found = [asked["query_id"].take(pa.array(np.concatenate(rows))), held["id"].take(pa.array(np.concatenate(hits)))]
+        return pa.table([*found, pa.array(np.concatenate(scores))], ["query_id", "id", "score"])
+
+    def each(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), n - 1))
 
-    probed = asked.where(F.size("v") == dim).mapInArrow(prepare, f"query_id {kind}, q array<double>, cell int, base double, products array<double>")
     stored = spark.read.parquet(f"{path}/vectors")
-    cells = [r.cell for r in probed.select("cell").distinct().collect()]
-    guess = reduce(lambda s, j: s + F.get("products", F.get("codes", F.lit(j)) + j * CODES), range(len(patterns)), F.col("base"))
-    found = stored.where(F.col("cell").isin(cells)).select("id", "cell", "codes").join(bounded_broadcast(probed), "cell").select("query_id", "q", "id", "cell", guess.alias("guess"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("guess"), "id")
-    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= candidates).drop("guess", "place")
-    pairs = stored.where(F.col("cell").isin(cells)).select("id", "cell", "v").join(found, ["id", "cell"]).select("query_id", "q", "id", "v")
+    # A crowded cell is cut into pieces, a large set of questions into blocks.
+    pieces = stored.groupBy("cell").agg(F.ceil(F.count("*") / CANDIDATES_PER_TASK).cast("int").alias("pieces"))
+    pieces, n_blocks = F.broadcast(pieces), F.lit(1 + asked.count() // QUESTIONS_PER_TASK)  # a row for each cell
+    probed = asked.where(F.size("v") == dim).mapInArrow(prepare, f"query_id {kind}, q array<double>, cell int")
+    probed = probed.join(pieces, "cell").select("query_id", "q", "cell", F.pmod(F.xxhash64("query_id"), n_blocks).cast("int").alias("block"), each(F.col("pieces")).alias("piece"))
+    held = stored.where(F.col("cell") != OTHER).join(pieces, "cell").select(
+        "id", "v", "codes", "cell", each(n_blocks).alias("block"), F.pmod(F.xxhash64("id"), "pieces").cast("int").alias("piece"))
+    keys, id_type = ["cell", "block", "piece"], stored.schema["id"].dataType.simpleString()
+    found = held.groupBy(*keys).cogroup(probed.groupBy(*keys)).applyInArrow(compare, f"query_id {kind}, id {id_type}, score double")
     others = stored.where(F.col("cell") == OTHER).join(bounded_broadcast(asked.where(F.size("v") != dim).select(F.col("id").alias("query_id"), F.col("v").alias("q"))), F.size("v") == F.size("q"))
     score = F.aggregate(F.zip_with("q", "v", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    scored = pairs.unionByName(others.select("query_id", "q", "id", "v")).select("query_id", "id", score.alias("score"))
+    scored = found.unionByName(others.select("query_id", "id", score.alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

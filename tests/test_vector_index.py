@@ -33,3 +33,15 @@ def test_few_equal_and_no_vectors(spark, tmp_dir):
     assert [r.id for r in VI.search(spark, f"{tmp_dir}/equal", asked, 3).orderBy("rank").collect()] == [0, 1, 2]
     VI.build(items.limit(0), f"{tmp_dir}/none")
     assert VI.search(spark, f"{tmp_dir}/none", asked, 3).count() == 0
+
+
+def test_each_cell_offers_its_own_candidates(spark, tmp_dir):
+    """Vectors without topics: the neighbours of a question lie in many cells."""
+    v = np.random.default_rng(6).normal(size=(3000, 16))
+    items = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    VI.build(items, tmp_dir)
+    asked = items.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")
+    rows = VI.search(spark, tmp_dir, asked, 10, probes=1000, candidates=20).collect()
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    close = {(q, int(i)) for q in range(0, 3000, 50) for i in np.argsort(-(unit @ unit[q]), kind="stable")[:10]}
+    assert len(close & {(r.query_id, r.id) for r in rows}) >= 0.9 * len(close)
