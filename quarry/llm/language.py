@@ -8,6 +8,7 @@ ranks lie apart, with a fixed penalty for n-grams the language's profile lacks.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,10 +23,13 @@ from quarry.context import read_table
 #: N-grams in a profile.
 LENGTH = 400
 UNKNOWN = "und"
-#: Share of a text's n-grams that a language's profile holds, at least, for the text to be in it.
-#: Real text reaches 0.6; text in another script stays near 0.
+#: Share of a text's letters in the scripts of a language, at least, for the text to be in it.
 LEAST_KNOWN = 0.3
+#: Most frequent letters of a language that tell its scripts.
+SCRIPT_LETTERS = 10
 _PIECE = 1 << 18
+#: Codes below this one are single letters.
+_PAIR = 1 << 21
 
 
 @lru_cache(maxsize=1)
@@ -92,7 +96,7 @@ def learn_profiles(examples: DataFrame, lang_column: str = "lang", text_column:
     return profiles
 
 
-def _judge(profiles: dict[str, list[int]], least_known: float = 0.0):
+def _judge(profiles: dict[str, list[int]]):
     """Language and score of one text's n-grams."""
     langs = sorted(profiles)
     known = np.unique(np.concatenate([np.empty(0, np.int64), *[np.array(profiles[x]) for x in langs]]))
@@ -107,10 +111,6 @@ def _judge(profiles: dict[str, list[int]], least_known: float = 0.0):
         top = found[np.argsort(-counts, kind="stable")[:LENGTH]]
         at = np.minimum(np.searchsorted(known, top), len(known) - 1)
         place = np.where(known[at] == top, ranks[:, at], -1)
-        if least_known:
-            weight = np.sort(counts)[::-1][:LENGTH]
-            if ((place >= 0) @ weight).max() < least_known * weight.sum():
-                return UNKNOWN, 0.0
         apart = np.where(place < 0, LENGTH, np.abs(place - np.arange(len(top)))).sum(axis=1)
         best = int(np.argmin(apart))
         rest = np.delete(apart, best)
@@ -147,14 +147,27 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataF
     return rows.mapInArrow(_identify(profiles), "doc_id long, lang_pred string, score double")
 
 
+@lru_cache(maxsize=None)
+def _script(letter: int) -> str:
+    """The script of a letter, which its name begins with."""
+    return unicodedata.name(chr(letter), "").partition(" ")[0]
+
+
 def _told(profiles: dict[str, list[int]], text_at: int):
-    """The rows whose text is in one of the profiles' languages."""
-    one = _judge(profiles, LEAST_KNOWN)
+    """The rows whose text is written as the nearest of the profiles' languages is."""
+    one = _judge(profiles)
+    scripts = {lang: {_script(g) for g in [g for g in grams if g < _PAIR][:SCRIPT_LETTERS]} for lang, grams in profiles.items()}
+
+    def told(grams: np.ndarray) -> bool:
+        lang = one(grams)[0]
+        letters, counts = np.unique(grams[grams < _PAIR], return_counts=True)
+        known = [_script(x) in scripts.get(lang, ()) for x in letters.tolist()]
+        return lang != UNKNOWN and counts @ np.array(known) >= LEAST_KNOWN * counts.sum()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(text_at).cast(pa.string())
-            yield batch.filter(pa.array([one(g)[0] != UNKNOWN for g in _grams(texts)], pa.bool_()))
+            yield batch.filter(pa.array([told(g) for g in _grams(texts)], pa.bool_()))
 
     return run
 
@@ -163,12 +176,12 @@ def with_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those that are in none of the languages that its rows name.
 
     Profiles are learned from the rows that name their language.  A text goes if it is
-    null, has no letter, or shares less than ``LEAST_KNOWN`` of its n-grams with every
-    profile, as text in a foreign script does.  Where a named language has too little text
-    to fill a profile, or no row names one, every text with a letter stays.
+    null, has no letter, or has less than ``LEAST_KNOWN`` of its letters in the scripts of the
+    language next to it.  A few words tell a language's scripts, so the rule is the same for
+    any amount of text.  Where no row names a language, every text with a letter stays.
     """
     profiles = learn_profiles(docs)
-    if not profiles or min(map(len, profiles.values())) < LENGTH:
+    if not any(profiles.values()):
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     return docs.mapInArrow(_told(profiles, docs.columns.index("text")), docs.schema)
 

@@ -106,6 +106,16 @@ def test_unlabelled_texts_with_letters_stay(spark):
     assert sorted(r.doc_id for r in language.with_language(docs).collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("copies", [1, 300])
+def test_texts_in_no_named_script_go_from_small_and_large_tables(spark, copies):
+    rng = random.Random(4)  # made-up words, so that the large table fills a profile
+    word = lambda: "".join(rng.choices("abcdefghijklmnoprstuvw", k=6))
+    rows = [(10 + i, "The children are near the house " + word(), "en") for i in range(copies)]
+    rows += [(1, "дом у реки", None), (2, "Quick foxes jump", None), (3, "12 ... !", None), (4, "το σπίτι", "el"), (5, "στο ποτάμι", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language.with_language(docs).collect() if r.doc_id < 10) == [2, 4, 5]
+
+
 def test_quality_separates_unseen_texts(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdeilmnorst", k=rng.randint(2, 8)))
