@@ -49,11 +49,12 @@ ADDRESS = (
     r" [\p{L}0-9'. ]+?, ?(?:n[º°o.]? ?)?[0-9]+"
 )
 
-CORE_PATTERN = r"(?<![0-9])(?:" + "|".join([EMAIL, CPF, RG, PHONE]) + r")(?![0-9])"
-FULL_PATTERN = (
-    r"(?<![0-9])(?:" + "|".join([EMAIL, CPF, RG, PHONE]) + r")(?![0-9])"
-    + "|" + ADDRESS + "|" + NAME
-)
+# What every core span begins with.  Tried first, it spares most places of a text the
+# slower alternatives; names and addresses begin with a capital.
+BEGIN = r"[0-9+(]|[A-Za-z0-9._%+-]++@"
+_CORE = r"(?<![0-9])(?:" + "|".join([EMAIL, CPF, RG, PHONE]) + r")(?![0-9])"
+CORE_PATTERN = f"(?={BEGIN}){_CORE}"
+FULL_PATTERN = rf"(?={BEGIN}|\p{{Lu}})(?:{_CORE}|{ADDRESS}|{NAME})"
 
 #: Spans whose lengths are summed together.
 BLOCK = 256

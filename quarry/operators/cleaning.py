@@ -39,12 +39,12 @@ def _pattern(categories: Collection[str]) -> str:
     spans = "|".join(p for c, p in PATTERNS.items() if c in categories)
     whole = rf"(?<![0-9])(?:{spans})(?![0-9])" if spans else "(?!)"
     if SECRET not in categories:
-        return whole
+        return f"(?={pii.BEGIN}){whole}"
     # A secret ends at white space: spans that hold some, or end there too, come before it.
     ends = rf"(?=[{_SPACE}\"']|\z)"
     spaced = "|".join(PATTERNS[c] for c in ("TELEFONE", "CARTAO") if c in categories)
     spaced = rf"(?<![0-9])(?:{spaced})(?![0-9])(?<= [0-9-]{{4,14}})|" if spaced else ""
-    return rf"{spaced}{whole}{ends}|(?<={_MARK})[^{_SPACE}\"']+|{whole}"
+    return rf"(?:(?={pii.BEGIN})|(?<={_MARK}))(?:{spaced}{whole}{ends}|(?<={_MARK})[^{_SPACE}\"']+|{whole})"
 
 
 def _category(value: Column, categories: Collection[str]) -> Column:

@@ -1,13 +1,15 @@
 """Personal-data spans: golden sentences, laws and a brute-force comparison."""
 
 import re
+import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.functions import pii
-from quarry.operators import privacy
+from quarry.operators import cleaning, privacy
 
 # Three sample sentences, word for word as they are commonly used to try out redaction; people and numbers are invented.
 SENTENCES = [
@@ -142,8 +144,24 @@ def test_agent_exposure_counts_spans_responses_and_answers(spark, tmp_dir):
         "agent_name string, user_id long, model string, status string, payload string",
     )
     df.write.parquet(f"{tmp_dir}/responses.parquet")
-    from quarry.plans import privacy as plans
-
+    
     got = {(r.agent_name, r.category): (r.spans, r.responses, r.answered)
            for r in plans.agent_pii_exposure(spark, tmp_dir).collect()}
     assert got == {("a", "CPF"): (2, 1, 3), ("a", "EMAIL"): (1, 1, 3), (None, "TELEFONE"): (1, 1, 1)}
+
+
+@pytest.mark.parametrize("pattern", [pii.pattern(), pii.pattern(full=True), cleaning._pattern(cleaning.CATEGORIES)])
+def test_prose_without_personal_data_is_passed_over_quickly(spark, pattern):
+    prose = "the quick brown foxes jumped over several sleeping dogs, then went home. " * 40_000
+    matcher = {p: spark._jvm.java.util.regex.Pattern.compile(p).matcher(prose) for p in (pii.EMAIL, pattern)}
+
+    def seconds(p):
+        taken = []
+        for _ in range(4):
+            matcher[p].reset()
+            start = time.perf_counter()
+            assert not matcher[p].find()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(pattern) < 3 * seconds(pii.EMAIL)
