@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import new_work_dir, read_spread, read_table
-from quarry.functions.rows import explode_rows
+from quarry.functions import pii
+from quarry.functions.rows import inline_rows
 from quarry.operators import cleaning, conversations, privacy, pseudonyms, responses
 
 
@@ -78,9 +79,11 @@ def redact_response_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     logs = read_spread(spark, base_dir, "responses", "response_id").select("response_id", "agent_name", "payload")
     parsed = responses.parse_payloads(logs)
     _, answer = responses.shape_and_answer()
-    answers = parsed.select("response_id", "agent_name", answer.alias("answer")).where(
-        F.col("answer").isNotNull()
-    ).dropDuplicates(["response_id"])
+    # Missing answers go after the grouping: a filter before it would parse the payload once more
+    # for each place where its condition names it.
+    found = F.when(F.col("answer").isNotNull(), F.struct("agent_name", "answer"))
+    answers = parsed.select("response_id", "agent_name", answer.alias("answer")).groupBy("response_id").agg(
+        F.max(found).alias("found")).where(F.col("found").isNotNull()).select("response_id", "found.*")
     red = privacy.redact_pii(answers, "answer", keys=("response_id", "agent_name"), out_text="redacted_answer")
     return red.select(
         "response_id", "agent_name", "redacted_answer", "detected_entities",
@@ -91,16 +94,16 @@ def redact_response_answers(spark: SparkSession, base_dir: str) -> DataFrame:
 def agent_pii_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per agent and category: spans, responses leaking and answered responses."""
     red = redact_response_answers(spark, base_dir)
-    answered = red.groupBy("agent_name").agg(F.count(F.lit(1)).alias("answered"))
-    leaks = (
-        explode_rows(red, ["agent_name", "response_id"], F.col("detected_entities"), "e")
-        .groupBy("agent_name", F.col("e.type").alias("category"))
-        .agg(F.count(F.lit(1)).alias("spans"), F.count_distinct("response_id").alias("responses"))
-    )
-    # One row per agent on the right: a null-safe equi-join on the agent name.
-    return leaks.join(answered, leaks["agent_name"].eqNullSafe(answered["agent_name"])).select(
-        leaks["agent_name"], "category", "spans", "responses", "answered"
-    )
+    # An answer is one row, so its spans are counted in it and the log is read once.
+    types = F.transform("detected_entities", lambda e: e["type"])
+    counts = [(F.size(types) - F.size(F.array_remove(types, c))).alias(c) for c in pii.CORE_CATEGORIES]
+    per_agent = red.select("agent_name", "response_id", *counts).groupBy("agent_name").agg(
+        F.count(F.lit(1)).alias("answered"),
+        F.array(*(F.struct(
+            F.lit(c).alias("category"), F.sum(c).alias("spans"), F.count(F.when(F.col(c) > 0, F.col("response_id"))).alias("responses"),
+        ) for c in pii.CORE_CATEGORIES)).alias("leaks"))
+    return inline_rows(per_agent, ["agent_name", "answered"], F.col("leaks")).where("spans > 0").select(
+        "agent_name", "category", "spans", "responses", "answered")
 
 
 def pii_by_source(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import pii
 from quarry.operators import cleaning, privacy
+from quarry.plans import privacy as plans
 
 # Three sample sentences, word for word as they are commonly used to try out redaction; people and numbers are invented.
 SENTENCES = [
@@ -144,7 +145,8 @@ def test_agent_exposure_counts_spans_responses_and_answers(spark, tmp_dir):
         "agent_name string, user_id long, model string, status string, payload string",
     )
     df.write.parquet(f"{tmp_dir}/responses.parquet")
-    
+    from quarry.plans import privacy as plans
+
     got = {(r.agent_name, r.category): (r.spans, r.responses, r.answered)
            for r in plans.agent_pii_exposure(spark, tmp_dir).collect()}
     assert got == {("a", "CPF"): (2, 1, 3), ("a", "EMAIL"): (1, 1, 3), (None, "TELEFONE"): (1, 1, 1)}
@@ -165,3 +167,12 @@ def test_prose_without_personal_data_is_passed_over_quickly(spark, pattern):
         return min(taken)
 
     assert seconds(pattern) < 3 * seconds(pii.EMAIL)
+
+
+def test_exposure_reads_the_log_once(spark, tmp_dir):
+    # Made up for the test: answers, of which one leaks an invented address twice.
+    rows = [("a", "x", '{"output_text": "ana@x.com and ana@x.com"}'), ("b", "x", '{"output_text": "ok"}'), ("c", None, "{}"), ("d", None, "?")]
+    spark.createDataFrame(rows, "response_id string, agent_name string, payload string").write.parquet(f"{tmp_dir}/responses.parquet")
+    found = plans.agent_pii_exposure(spark, tmp_dir)
+    assert [tuple(r) for r in found.collect()] == [("x", "EMAIL", 2, 1, 2)]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
