@@ -54,8 +54,8 @@ def share_log(responses: DataFrame, secret: str) -> DataFrame:
     scanned = parts.withColumn("_texts", F.array_join(texts, _CUT)).withColumns({"_gaps": gaps, "_matches": matches})
     clean = scanned.withColumn("_clean", F.split(pii.redacted(F.col("_gaps"), F.col("_matches"), full=True), _CUT, -1))
     # Zipped, since a column used once inside a lambda would be computed again per element.
-    pairs = F.arrays_zip("_parts", "_clean")
-    merged = F.transform(pairs, lambda p, i: F.when(_is_text(F.col("_parts"), i), p["_clean"]).otherwise(p["_parts"]))
+    # Redaction empties no text, so what is empty was either no text or empty before.
+    merged = F.transform(F.arrays_zip("_parts", "_clean"), lambda p: F.when(p["_clean"] != "", p["_clean"]).otherwise(p["_parts"]))
     user = F.sha2(F.concat_ws(":", F.sha2(F.lit(secret), 256), F.col("user_id").cast("string")), 256)
     return clean.select(
         "response_id", "previous_response_id", "created_at", "agent_name", user.alias("user_key"), "model", "status",
