@@ -125,8 +125,8 @@ def stream_tool_json(parts: DataFrame, out_dir: str, checkpoint: str,
             stored = KL.read_log(spark, parts_path).where(
                 (F.col("epoch") <= epoch) & F.col("bucket").isin(buckets))
             touched = stored.join(fresh.select("result_id").distinct(), "result_id", "left_semi")
-            res = tools.recover_tool_json(tools.tool_result_texts(touched))
-            KL.write_epoch(res, res_path, epoch)
+            res = tools.recover_tool_json(tools.tool_result_texts(KL.dealt(touched, "result_id")))
+            KL.write_epoch(res.hint("rebalance"), res_path, epoch)
         finally:
             fresh.unpersist()
             arrived.unpersist()

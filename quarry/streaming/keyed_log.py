@@ -22,6 +22,17 @@ def bucket_of(col, n: int = N_BUCKETS):
     return F.pmod(F.xxhash64(col), F.lit(n)).cast("int")
 
 
+def dealt(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key`` over all cores.
+
+    A micro-batch is small in bytes, so adaptive execution would otherwise run slow work on
+    it, such as parsing, in a task or two.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, key)
+
+
 def write_epoch(df: DataFrame, path: str, epoch: int, bucketed: bool = False) -> None:
     parts = ["bucket", "epoch"] if bucketed else ["epoch"]
     if bucketed:  # few files a bucket; otherwise each task would write one to every bucket

@@ -128,3 +128,21 @@ def test_redact_stream_equals_batch(spark, tmp_dir):
     got = sorted(spark.read.parquet(f"{tmp_dir}/out").collect())
     want = sorted(privacy.redact_pii(spark.createDataFrame(rows, schema)).collect())
     assert got == want
+
+
+def test_results_of_a_small_batch_are_parsed_in_all_tasks(spark, tmp_dir, monkeypatch):
+    # Made up for the test: tool results of one part each.
+    parts = spark.range(100).selectExpr(
+        "string(id) result_id", "1 pos", "'text' part_type", "concat('{\"n\": ', id, '}') text", "'s' server_id", "'t' tool_name")
+    parts.write.parquet(f"{tmp_dir}/in")
+    tasks, recover = [], jobs.tools.recover_tool_json
+
+    def counted(texts):
+        tasks.append(texts.rdd.getNumPartitions())
+        return recover(texts)
+
+    monkeypatch.setattr(jobs.tools, "recover_tool_json", counted)
+    source = spark.readStream.schema(parts.schema).parquet(f"{tmp_dir}/in")
+    jobs.stream_tool_json(source, f"{tmp_dir}/out", f"{tmp_dir}/checkpoint", available_now=True).awaitTermination()
+    assert tasks and min(tasks) >= spark.sparkContext.defaultParallelism
+    assert jobs.read_tool_json(spark, f"{tmp_dir}/out").where("status = 'ok'").count() == 100
