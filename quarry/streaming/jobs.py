@@ -47,7 +47,7 @@ def stream_response_log(log: DataFrame, table_path: str, checkpoint: str,
             "bucket", KL.bucket_of(F.col("response_id"))).persist()
         try:
             fresh = KL.unseen(arrived, KL.read_log(spark, table_path), ["response_id"], epoch)
-            clean = fresh.transform(R.ingest_rows).select(
+            clean = KL.dealt(fresh, "response_id").transform(R.ingest_rows).select(
                 *R.CLEAN_COLUMNS, utc_date(F.col("created_at")).alias("day"), KL.bucket_of(F.col("response_id")).alias("bucket"))
             KL.write_epoch(clean, table_path, epoch, bucketed=True)
         finally:

@@ -146,3 +146,22 @@ def test_results_of_a_small_batch_are_parsed_in_all_tasks(spark, tmp_dir, monkey
     jobs.stream_tool_json(source, f"{tmp_dir}/out", f"{tmp_dir}/checkpoint", available_now=True).awaitTermination()
     assert tasks and min(tasks) >= spark.sparkContext.defaultParallelism
     assert jobs.read_tool_json(spark, f"{tmp_dir}/out").where("status = 'ok'").count() == 100
+
+
+def test_payloads_of_a_small_batch_are_parsed_in_all_tasks(spark, tmp_dir, monkeypatch):
+    # Made up for the test: short answers in a response log.
+    log = spark.range(100).selectExpr(
+        "string(id) response_id", "timestamp '2024-05-01' created_at", "timestamp '2024-05-01' logged_at", "'a' agent_name", "id user_id",
+        "'m' model", "'completed' status", "concat('{\"output_text\": \"', id, '\"}') payload")
+    log.write.parquet(f"{tmp_dir}/in")
+    tasks, ingest = [], jobs.R.ingest_rows
+
+    def counted(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return ingest(rows)
+
+    monkeypatch.setattr(jobs.R, "ingest_rows", counted)
+    source = spark.readStream.schema(log.schema).parquet(f"{tmp_dir}/in")
+    jobs.stream_response_log(source, f"{tmp_dir}/out", f"{tmp_dir}/checkpoint", available_now=True).awaitTermination()
+    assert tasks and min(tasks) >= spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(f"{tmp_dir}/out").where("valid and answer = response_id").count() == 100
