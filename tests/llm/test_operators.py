@@ -196,6 +196,22 @@ def test_backoff_scores_match_counts_of_other_texts(docs, texts):
         assert (r.perplexity is None) == (not w)
 
 
+def test_places_of_common_words_are_shuffled_once(spark):
+    places = spark.range(100).selectExpr("id", "0 as at", "id % 7 as seed")
+    keys = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        hubs = repeated_passages._with_first_holder(places)
+        plan = hubs._jdf.queryExecution().executedPlan().toString()
+        assert {(r.seed, r.hub.id) for r in hubs.collect()} == {(i, i) for i in range(7)}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum("Exchange" in line and "ReusedExchange" not in line for line in plan.splitlines()) == 1
+
+
 def test_repeated_passages_are_found_with_their_ends(spark, texts):
     passage = texts[12].split()[:70]
     changed = [*passage[:33], "new", *passage[34:]]
